@@ -75,9 +75,16 @@ def current_prices(snapshots: DataFrame) -> DataFrame:
     """Latest quote per itinerary by poll time (then id, then price), with count and low.
 
     A maximum over a struct led by the order columns, so it combines map-side;
-    late-arriving rows count by their poll time.
+    late-arriving rows count by their poll time. Among rows equal on all order
+    columns, a known seat count wins over a missing one, then the larger count.
     """
-    latest = F.max(F.struct(*QUOTE_ORDER, "seats_remaining"))
+    latest = F.max(
+        F.struct(
+            *QUOTE_ORDER,
+            F.col("seats_remaining").isNotNull().alias("_has_seats"),
+            "seats_remaining",
+        )
+    )
     agg = snapshots.groupBy(*ITINERARY).agg(
         latest.alias("l"),
         F.count(F.lit(1)).alias("quotes"),

@@ -19,6 +19,33 @@ DEPENDS = {
     "top_deals": ["deal_scores"],
     "top_baselines": ["route_baselines_exact"],
     "top_routes": ["route_baselines_exact"],
+    "run_checks": ["stage_fares", "stage_snapshots", "route_baselines_exact", "deal_scores"],
+    "deal_report": ["top_deals"],
+    "baseline_report": ["top_baselines"],
+    "expected_fares": ["deal_scores"],
+    "fare_calendar": ["top_routes", "route_baselines_exact"],
+    "best_deal_per_route": ["deal_scores"],
+    "deal_frequency": ["deal_scores"],
+    "carrier_deal_rate": ["deal_scores"],
+    "score_coverage": ["deal_scores", "route_baselines_exact"],
+    "best_time_to_book": ["stage_snapshots"],
+    "snapshot_price_profile": ["stage_snapshots"],
+    "route_seasonality": ["route_baselines_exact"],
+    "carrier_pricing": ["stage_fares", "route_baselines_exact"],
+    "baselines_by_carrier": ["stage_fares"],
+    "baselines_by_year": ["stage_fares"],
+    "baselines_as_of_loads": ["stage_fares"],
+    "price_anomalies": ["deal_scores"],
+    "backtest_deals": ["stage_fares"],
+    "price_history": ["stage_snapshots"],
+    "price_drops_vs_previous": ["price_history"],
+    "current_prices": ["stage_snapshots"],
+    "score_incremental": ["stage_snapshots"],
+    "price_drop_events": ["deal_scores"],
+    "check_baseline_coverage": ["stage_fares", "route_baselines_exact"],
+    "check_snapshot_lead_times": ["stage_snapshots"],
+    "duplicate_snapshot_ids": ["stage_snapshots"],
+    "merge_quotes_into_snapshots": ["conform_quotes"],
 }
 
 
