@@ -46,6 +46,7 @@ DEPENDS = {
     "check_snapshot_lead_times": ["stage_snapshots"],
     "duplicate_snapshot_ids": ["stage_snapshots"],
     "merge_quotes_into_snapshots": ["conform_quotes"],
+    "write_clustered_snapshots": ["stage_snapshots"],
 }
 
 
