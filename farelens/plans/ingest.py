@@ -91,3 +91,70 @@ def load_archives(
             listing = "; ".join(f"{r['archive']}: {r['error']}" for r in failed)
             raise FareLoadError(f"{len(failed)} archive(s) failed to load: {listing}")
     return written.drop("loaded_at")
+
+
+LEDGER_SCHEMA = "archive string, run_id string, loaded_at timestamp"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def loaded_archives(spark: SparkSession, ledger_path: str) -> DataFrame:
+    """The ledger: one row per archive loaded, with the run that loaded it."""
+    if not _exists(spark, ledger_path):
+        return spark.createDataFrame([], LEDGER_SCHEMA)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
+
+
+def load_new_archives(
+    spark: SparkSession,
+    lines: DataFrame,
+    table_path: str,
+    ledger_path: str,
+    run_at: dt.datetime,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Load every archive not loaded by an earlier run; return this run's load report.
+
+    Rows are written under this run's id first; the ledger entry of each
+    archive that loaded is appended after, and only rows of runs named in the
+    ledger are visible (``read_new_archive_fares``). A run stopped between the
+    two writes leaves invisible rows, and its archives load again next run, so
+    no archive contributes rows twice. Failed archives stay out of the ledger
+    and are reported again by every later run until they load.
+    """
+    import uuid
+
+    run_id = run_id or uuid.uuid4().hex
+    pending = lines.join(loaded_archives(spark, ledger_path).select("archive"), "archive", "left_anti")
+    rows, report = AR.archive_fares(pending, run_at)
+    (
+        rows.withColumn("run_id", F.lit(run_id))
+        .write.mode("append")
+        .partitionBy("run_id", *FT.PARTITION_COLUMNS)
+        .parquet(table_path)
+    )
+    report_path = f"{ledger_path.rstrip('/')}_reports/run_id={run_id}"
+    report.withColumn("run_at", F.lit(run_at).cast("timestamp")).write.mode("overwrite").parquet(
+        report_path
+    )
+    written = spark.read.parquet(report_path)
+    done = written.where(F.col("error").isNull()).select(
+        "archive", F.lit(run_id).alias("run_id"), F.col("run_at").alias("loaded_at")
+    )
+    done.write.mode("append").parquet(ledger_path)
+    return written.drop("run_at")
+
+
+def read_new_archive_fares(spark: SparkSession, table_path: str, ledger_path: str) -> DataFrame:
+    """Fare rows of every committed run."""
+    from farelens.schemas import FARES_HISTORICAL
+
+    if not _exists(spark, table_path):
+        return spark.createDataFrame([], FARES_HISTORICAL)
+    rows = spark.read.schema(FARES_HISTORICAL + ", run_id string").parquet(table_path)
+    runs = loaded_archives(spark, ledger_path).select("run_id").distinct()
+    return rows.join(runs, "run_id", "left_semi").select(*AR.FARE_COLUMNS)

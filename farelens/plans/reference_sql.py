@@ -47,6 +47,8 @@ DEPENDS = {
     "duplicate_snapshot_ids": ["stage_snapshots"],
     "merge_quotes_into_snapshots": ["conform_quotes"],
     "write_clustered_snapshots": ["stage_snapshots"],
+    "deal_scores_stream": ["deal_scores"],
+    "price_drop_events_stream": ["price_drop_events"],
 }
 
 
