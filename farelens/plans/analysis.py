@@ -276,3 +276,10 @@ def conformed_quotes(spark: SparkSession, root: str, as_of: dt.datetime = DEFAUL
 def merged_snapshots(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The snapshot table after inserting conformed quotes with unseen ids."""
     return QU.merge_quotes(core.raw_snapshots(spark, root), conformed_quotes(spark, root, as_of))
+
+
+def fare_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Next-quarter median fare per route from its quarterly medians, trend times season."""
+    from farelens.operators.forecast import fare_forecast as forecast
+
+    return forecast(B.baselines_by_year(core.cleaned_fares(spark, root)))

@@ -158,3 +158,17 @@ def read_new_archive_fares(spark: SparkSession, table_path: str, ledger_path: st
     rows = spark.read.schema(FARES_HISTORICAL + ", run_id string").parquet(table_path)
     runs = loaded_archives(spark, ledger_path).select("run_id").distinct()
     return rows.join(runs, "run_id", "left_semi").select(*AR.FARE_COLUMNS)
+
+
+def reload_quarters(
+    spark: SparkSession, lines: DataFrame, table_path: str, report_path: str, as_of: dt.datetime
+) -> DataFrame:
+    """Reload archives, replacing only the year-quarter partitions their rows bring.
+
+    Old rows of touched quarters are dropped whatever their load stamp; failed
+    archives touch nothing; a rerun with the same input leaves the same table.
+    Returns the load report; failures are reported, not raised.
+    """
+    return load_archives(
+        spark, lines, table_path, report_path, as_of, replace_partitions=True, fail_on_error=False
+    )
