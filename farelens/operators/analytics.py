@@ -27,7 +27,7 @@ def best_deal_per_route(scores: DataFrame) -> DataFrame:
     """Best-scored quote per (route, departure quarter), with quote and deal counts.
 
     Ties on the score go to the smaller snapshot id, then the lower price, then
-    the earlier poll.
+    the earlier poll, then carrier and departure date, nulls first.
     """
     best = F.min(
         F.struct(

@@ -2,7 +2,8 @@
 WITH s AS (SELECT * FROM deal_scores WHERE deal_score IS NOT NULL),
 r AS (
     SELECT *, row_number() OVER (PARTITION BY route_origin, route_dest, departure_quarter
-                                 ORDER BY deal_score DESC, snapshot_id, price_usd, polled_at) AS rn,
+                                 ORDER BY deal_score DESC, snapshot_id, price_usd, polled_at,
+                                          carrier NULLS FIRST, departure_date NULLS FIRST) AS rn,
            count(*) OVER (PARTITION BY route_origin, route_dest, departure_quarter) AS quotes,
            count(*) FILTER (WHERE is_deal) OVER (PARTITION BY route_origin, route_dest, departure_quarter) AS deals
     FROM s

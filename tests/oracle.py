@@ -1,0 +1,43 @@
+"""Compare a Spark result with DuckDB's answer to the same question over the same tables."""
+
+import math
+from decimal import Decimal
+
+import duckdb
+
+TABLES = ["fares_historical", "price_snapshots", "observed_quotes", "baseline_versions",
+          "deal_events", "archive_lines"]
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        return "NaN" if math.isnan(v) else round(v, 6)
+    if isinstance(v, Decimal):
+        return round(float(v), 6)
+    if getattr(v, "tzinfo", None) is not None:
+        return v.replace(tzinfo=None)
+    return v
+
+
+def _key(row):
+    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+
+
+def duck(folder):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
+
+
+def rows_of(df):
+    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
+
+
+def reference_rows(con, sql):
+    res = con.execute(sql)
+    cols = [d[0] for d in res.description]
+    return cols, sorted((tuple(_norm(v) for v in r) for r in res.fetchall()), key=_key)
