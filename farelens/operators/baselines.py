@@ -125,19 +125,29 @@ def baselines_by_year(fares: DataFrame) -> DataFrame:
     )
 
 
-def baselines_as_of(fares: DataFrame, cutoffs: DataFrame) -> DataFrame:
+def baselines_as_of(fares: DataFrame, cutoffs: Sequence) -> DataFrame:
     """Exact baselines as they stood at each cutoff instant.
 
-    ``fares`` are cleaned fares (see ``clean_fares``); ``cutoffs`` has one
-    column ``cutoff``. A record counts at every cutoff at or after its
-    ``loaded_at``. Records are first collapsed per (route, quarter, fare, load
-    stamp); only those collapsed rows are repeated once per later cutoff, through
-    a range join against the broadcast cutoff list, whose size is the caller's
-    parameter list. Every cutoff is then ranked in the same pass.
+    ``fares`` are cleaned fares (see ``clean_fares``); ``cutoffs`` is a list of
+    instants. A record counts at every cutoff at or after its ``loaded_at``.
+    Each record is first labelled with the first cutoff that includes it (a
+    column expression over the sorted list, no join), and records are collapsed
+    per (route, quarter, fare, first cutoff). Only those collapsed rows are
+    repeated, by a generator, once per later cutoff; every cutoff is then
+    ranked in the same pass.
     """
+    ordered = sorted(set(cutoffs))
+    if not ordered:
+        raise ValueError("at least one cutoff is required")
+    first = None
+    for i, c in enumerate(ordered):
+        cond = F.col("loaded_at") <= F.lit(c).cast("timestamp")
+        first = F.when(cond, F.lit(i)) if first is None else first.when(cond, F.lit(i))
     collapsed = (
         fares.withColumnRenamed("quarter", "quarter_bucket")
-        .groupBy(*ROUTE, "quarter_bucket", "fare_usd", "loaded_at")
+        .withColumn("_first", first)
+        .where(F.col("_first").isNotNull())
+        .groupBy(*ROUTE, "quarter_bucket", "fare_usd", "_first")
         .agg(
             F.count(F.lit(1)).alias("_w"),
             F.sum("passengers").alias("total_passengers"),
@@ -145,9 +155,10 @@ def baselines_as_of(fares: DataFrame, cutoffs: DataFrame) -> DataFrame:
             F.max("year").alias("latest_year"),
         )
     )
-    expanded = collapsed.join(
-        F.broadcast(cutoffs.select("cutoff")), F.col("loaded_at") <= F.col("cutoff"), "inner"
-    )
+    instants = F.array(*[F.lit(c).cast("timestamp") for c in ordered])
+    expanded = collapsed.withColumn(
+        "_i", F.explode(F.sequence(F.col("_first"), F.lit(len(ordered) - 1)))
+    ).withColumn("cutoff", F.element_at(instants, F.col("_i") + 1))
     stats = rank_quantiles(
         expanded,
         ["cutoff", *ROUTE, "quarter_bucket"],

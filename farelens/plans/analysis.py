@@ -141,8 +141,7 @@ def baselines_as_of_loads(
     spark: SparkSession, root: str, cutoffs: list[dt.datetime] | None = None
 ) -> DataFrame:
     """Exact baselines as they stood after each load cutoff."""
-    cuts = spark.createDataFrame([(c,) for c in (cutoffs or DEFAULT_CUTOFFS)], "cutoff timestamp")
-    return B.baselines_as_of(core.cleaned_fares(spark, root), cuts)
+    return B.baselines_as_of(core.cleaned_fares(spark, root), cutoffs or DEFAULT_CUTOFFS)
 
 
 def price_anomalies(spark: SparkSession, root: str, k: str = "1.5") -> DataFrame:

@@ -79,8 +79,14 @@ def select_archives(
 
 
 def csv_fields(line: Column) -> Column:
-    """CSV fields of a line: split outside quotes, surrounding quotes removed, doubled quotes undone."""
-    parts = F.split(line, _CSV_SPLIT, -1)
+    """CSV fields of a line: split outside quotes, surrounding quotes removed, doubled quotes undone.
+
+    Lines without a quote take the plain comma split; only quoted lines pay for
+    the quote-aware pattern.
+    """
+    parts = F.when(F.instr(line, '"') > 0, F.split(line, _CSV_SPLIT, -1)).otherwise(
+        F.split(line, ",", -1)
+    )
     return F.transform(
         parts,
         lambda x: F.when(
