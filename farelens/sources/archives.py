@@ -78,22 +78,28 @@ def select_archives(
     return out
 
 
-def csv_fields(line: Column) -> Column:
-    """CSV fields of a line: split outside quotes, surrounding quotes removed, doubled quotes undone.
+def raw_fields(line: Column) -> Column:
+    """CSV fields of a line as written, split on commas outside double quotes.
 
     Lines without a quote take the plain comma split; only quoted lines pay for
     the quote-aware pattern.
     """
-    parts = F.when(F.instr(line, '"') > 0, F.split(line, _CSV_SPLIT, -1)).otherwise(
+    return F.when(F.instr(line, '"') > 0, F.split(line, _CSV_SPLIT, -1)).otherwise(
         F.split(line, ",", -1)
     )
-    return F.transform(
-        parts,
-        lambda x: F.when(
-            x.startswith('"') & x.endswith('"') & (F.length(x) >= 2),
-            F.replace(F.substring(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"')),
-        ).otherwise(x),
-    )
+
+
+def unquote(x: Column) -> Column:
+    """A field's value: surrounding double quotes removed and doubled quotes undone."""
+    return F.when(
+        x.startswith('"') & x.endswith('"') & (F.length(x) >= 2),
+        F.replace(F.substring(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"')),
+    ).otherwise(x)
+
+
+def csv_fields(line: Column) -> Column:
+    """All fields of a line, unquoted (used for header lines)."""
+    return F.transform(raw_fields(line), unquote)
 
 
 def archive_list(lines: DataFrame) -> DataFrame:
@@ -163,10 +169,15 @@ def resolve_headers(lines: DataFrame) -> DataFrame:
 
 
 def _integer(text: Column) -> tuple[Column, Column]:
-    """Value of an integer field written plainly or with a zero fraction, and a readability flag."""
-    d = text.try_cast("decimal(38,9)")
-    ok = text.isNull() | (d.isNotNull() & (d == F.floor(d)))
-    return F.when(ok & text.isNotNull(), d.cast("long")), ok
+    """Value of an integer field written plainly or with a zero fraction, and a readability flag.
+
+    Plain integers take the fast cast; only the rest are read as decimals.
+    """
+    plain = text.try_cast("long")
+    d = F.when(plain.isNull(), text.try_cast("decimal(38,9)"))
+    whole = d.isNotNull() & (d == F.floor(d))
+    ok = text.isNull() | plain.isNotNull() | whole
+    return F.coalesce(plain, F.when(whole, d.cast("long"))), ok
 
 
 def parse_lines(lines: DataFrame, as_of: dt.datetime | Column) -> DataFrame:
@@ -178,19 +189,18 @@ def parse_lines(lines: DataFrame, as_of: dt.datetime | Column) -> DataFrame:
     """
     heads = archive_headers(lines)
     data = lines.where(F.col("line_no") > 1).join(heads, ["archive", "member_no"])
-    fields = csv_fields(F.col("line"))
     rows = data.select(
         "archive",
         "line_no",
         "n_fields",
-        fields.alias("_f"),
+        raw_fields(F.col("line")).alias("_f"),
         *[F.col(f"pos_{t}") for t in TARGETS],
     )
 
     def field(t: str) -> Column:
         raw = F.when(
             F.col(f"pos_{t}").isNotNull(),
-            F.try_element_at(F.col("_f"), F.col(f"pos_{t}").cast("int")),
+            unquote(F.try_element_at(F.col("_f"), F.col(f"pos_{t}").cast("int"))),
         )
         return F.when(raw != "", raw)
 

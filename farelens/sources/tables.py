@@ -16,10 +16,26 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a raw table by name with its declared schema."""
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that plans fewer partitions than the cluster has cores.
+
+    A table stored as a few large row groups scans in a few tasks, and every
+    operator fused onto that scan would run at that width. Such a scan is
+    redistributed round-robin; a scan that is already wide is left as it is, so
+    on large inputs this adds nothing. Filters and column pruning still reach
+    the scan beneath the redistribution.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
+
+
+def read_table(spark: SparkSession, root: str, name: str, widen: bool = False) -> DataFrame:
+    """Read a raw table by name with its declared schema; ``widen`` spreads a narrow scan."""
     schema = RAW_TABLES.get(name)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(root, name))
+    df = reader.parquet(table_path(root, name))
+    return spread(df) if widen else df
