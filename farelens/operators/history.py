@@ -118,7 +118,23 @@ def baseline_history(versions: DataFrame) -> DataFrame:
     the baseline's previous capture; absences from a rebuild do not end a row.
     valid_to is the next row's valid_from, null for the current row.
     """
-    caps = distinct_captures(versions).withColumn("_vals", F.struct(*TRACKED))
+    return _history_from_captures(distinct_captures(versions))
+
+
+HISTORY_COLUMNS = [
+    "baseline_id",
+    "route_origin",
+    "route_dest",
+    "quarter_bucket",
+    *TRACKED,
+    "valid_from",
+    "valid_to",
+    "is_current",
+]
+
+
+def _history_from_captures(caps: DataFrame) -> DataFrame:
+    caps = caps.withColumn("_vals", F.struct(*TRACKED))
     by_time = Window.partitionBy("baseline_id").orderBy("captured_at")
     prev = F.lag("_vals").over(by_time)
     starts = caps.withColumn("_prev", prev).where(
@@ -136,6 +152,43 @@ def baseline_history(versions: DataFrame) -> DataFrame:
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
+def merge_baseline_history(history: DataFrame | None, versions: DataFrame) -> DataFrame:
+    """The history table after merging newly recorded versions into it.
+
+    For each baseline with captures after the start of its current row, the
+    current row is closed at the first capture whose values differ and new
+    rows follow; baselines without newer captures keep their rows as they are.
+    Merging the same versions again changes nothing.
+    """
+    caps = distinct_captures(versions)
+    if history is None:
+        return _history_from_captures(caps).select(*HISTORY_COLUMNS)
+    current = history.where(F.col("is_current"))
+    closed = history.where(~F.col("is_current"))
+    starts = current.select("baseline_id", F.col("valid_from").alias("_from"))
+    newer = (
+        caps.join(starts, "baseline_id", "left")
+        .where(F.col("_from").isNull() | (F.col("captured_at") > F.col("_from")))
+        .drop("_from")
+    )
+    touched = newer.select("baseline_id").distinct()
+    seeds = current.join(touched, "baseline_id", "left_semi").select(
+        "baseline_id",
+        F.col("valid_from").alias("captured_at"),
+        "route_origin",
+        "route_dest",
+        "quarter_bucket",
+        *TRACKED,
+    )
+    redone = _history_from_captures(seeds.unionByName(newer))
+    kept = current.join(touched, "baseline_id", "left_anti")
+    return (
+        closed.select(*HISTORY_COLUMNS)
+        .unionByName(kept.select(*HISTORY_COLUMNS))
+        .unionByName(redone.select(*HISTORY_COLUMNS))
+    )
+
+
 def baseline_changes(versions: DataFrame) -> DataFrame:
     """Per rebuild: baselines present, added, changed, unchanged, and removed since the last.
 

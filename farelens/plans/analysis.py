@@ -282,3 +282,12 @@ def fare_forecast(spark: SparkSession, root: str) -> DataFrame:
     from farelens.operators.forecast import fare_forecast as forecast
 
     return forecast(B.baselines_by_year(core.cleaned_fares(spark, root)))
+
+
+def merge_conformed_quotes(
+    spark: SparkSession, root: str, table_path: str, as_of: dt.datetime = DEFAULT_AS_OF
+) -> int:
+    """Insert the conformed observed quotes into the snapshot table at ``table_path``."""
+    from farelens.sources.snapshot_table import merge_into_snapshots
+
+    return merge_into_snapshots(spark, conformed_quotes(spark, root, as_of), table_path)
