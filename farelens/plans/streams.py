@@ -59,6 +59,7 @@ def price_drop_events_stream(spark: SparkSession, root: str, delay: str = "4 day
         _snapshot_stream(spark, root), baselines, f"{folder}/events", f"{folder}/checkpoint", delay
     )
     q.awaitTermination()
+    J.flush_price_drop_events(spark, f"{folder}/events")
     return J.read_batched(spark, f"{folder}/events", J.EVENT_SCHEMA, EV.EVENT_COLUMNS)
 
 

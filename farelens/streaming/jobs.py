@@ -17,6 +17,7 @@ from farelens.operators import history as H
 from farelens.operators import scoring as S
 from farelens.operators import staging as ST
 from farelens.schemas import STAGED_SNAPSHOTS
+from farelens.session import shared_root
 
 BATCH_COLUMN = "_batch_id"
 
@@ -25,6 +26,7 @@ EVENT_SCHEMA = (
     "carrier string, price_usd decimal(18,9), baseline_median_usd decimal(18,9), "
     "deal_score decimal(29,9)"
 )
+PENDING_SCHEMA = EVENT_SCHEMA + ", _id_latest timestamp"
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -78,6 +80,19 @@ def start_deal_scores_stream(
     return writer.outputMode("append").start(sink_path)
 
 
+def _batch_rows(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame | None:
+    """Rows written by exactly one batch, or None when the table does not exist yet."""
+    if not _path_exists(spark, path):
+        return None
+    full = f"{schema}, {BATCH_COLUMN} bigint"
+    return spark.read.schema(full).parquet(path).where(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
+
+
+def _event_paths(events_path: str) -> tuple[str, str]:
+    base = events_path.rstrip("/")
+    return f"{base}_pending", f"{base}_progress"
+
+
 def start_price_drop_events_stream(
     snapshots: DataFrame,
     baselines: DataFrame,
@@ -86,42 +101,82 @@ def start_price_drop_events_stream(
     delay: str = "4 days",
     threshold: str | Decimal = S.DEFAULT_THRESHOLD,
     available_now: bool = True,
-    progress_path: str | None = None,
 ) -> StreamingQuery:
-    """Append one price-drop event per deal quote id as quotes arrive.
-
-    Each micro-batch scores its quotes, takes the best deal row per id within
-    the batch (as the batch job does), and appends the ids no earlier batch
-    emitted. Rows polled more than ``delay`` before the newest poll seen by
-    earlier batches are dropped as late. Events and the newest poll seen are
-    both keyed by batch id, so a replayed batch replaces its own output.
+    """Append one price-drop event per deal quote id once all its rows can have arrived.
+
+    The newest poll seen so far minus ``delay`` is the watermark. Deal rows
+    polled before the watermark of the previous batch are dropped as late;
+    the others join the pending candidates, which keep the best row per id (as
+    the batch job chooses it). An id is emitted once the watermark passes its
+    latest poll, and ids emitted before are never emitted again. Events,
+    pending candidates and the watermark are all written keyed by batch id, so a
+    replayed batch replaces its own output and a restart resumes from the last
+    committed batch. ``flush_price_drop_events`` emits what is still pending
+    when the input has ended.
     """
     spark = snapshots.sparkSession
-    progress_path = progress_path or f"{events_path.rstrip('/')}_progress"
+    pending_path, progress_path = _event_paths(events_path)
     scored = S.deal_scores(ST.stage_snapshots(snapshots), baselines, threshold)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        earlier = _earlier_batches(spark, events_path, batch_id, EVENT_SCHEMA)
-        seen = _earlier_batches(spark, progress_path, batch_id, "seen_max timestamp")
-        horizon = seen.agg(F.max("seen_max")).first()[0] if seen is not None else None
-        candidates = batch.where(F.col("is_deal"))
+        prev_progress = _batch_rows(spark, progress_path, batch_id - 1, "seen_max timestamp")
+        horizon = prev_progress.agg(F.max("seen_max")).first()[0] if prev_progress is not None else None
+        fresh = batch.where(F.col("is_deal")).select(*EV.EVENT_COLUMNS)
         if horizon is not None:
-            candidates = candidates.where(
-                F.col("polled_at") >= F.lit(horizon) - F.expr(f"INTERVAL {delay}")
-            )
-        if earlier is not None:
-            candidates = candidates.join(earlier.select("snapshot_id"), "snapshot_id", "left_anti")
-        _write_batch(EV.price_drop_events(candidates), events_path, batch_id)
+            fresh = fresh.where(F.col("polled_at") >= F.lit(horizon) - F.expr(f"INTERVAL {delay}"))
+        emitted = _earlier_batches(spark, events_path, batch_id, EVENT_SCHEMA)
+        if emitted is not None:
+            fresh = fresh.join(emitted.select("snapshot_id"), "snapshot_id", "left_anti")
+        pool = fresh.withColumn("_id_latest", F.col("polled_at"))
+        pending = _batch_rows(spark, pending_path, batch_id - 1, PENDING_SCHEMA)
+        if pending is not None:
+            pool = pool.unionByName(pending)
+        latest = pool.groupBy("snapshot_id").agg(F.max("_id_latest").alias("_id_latest"))
+        best = EV.price_drop_events(pool.withColumn("is_deal", F.lit(True))).join(latest, "snapshot_id")
         newest = batch.agg(F.max("polled_at")).first()[0]
-        latest = max([t for t in (horizon, newest) if t is not None], default=None)
-        marker = spark.createDataFrame([(latest,)], "seen_max timestamp")
-        _write_batch(marker, progress_path, batch_id)
+        seen = max([t for t in (horizon, newest) if t is not None], default=None)
+        if seen is None:
+            ready = best.where(F.lit(False))
+        else:
+            mark = F.lit(seen) - F.expr(f"INTERVAL {delay}")
+            ready = best.where(F.col("_id_latest") < mark)
+        waiting = best.join(ready.select("snapshot_id"), "snapshot_id", "left_anti")
+        _write_batch(ready.select(*EV.EVENT_COLUMNS), events_path, batch_id)
+        _write_batch(waiting.select(*EV.EVENT_COLUMNS, "_id_latest"), pending_path, batch_id)
+        _write_batch(spark.createDataFrame([(seen,)], "seen_max timestamp"), progress_path, batch_id)
 
     writer = scored.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def flush_price_drop_events(spark: SparkSession, events_path: str) -> None:
+    """Emit the candidates still pending after the last batch, once the input has ended.
+
+    The last batch's events and pending candidates are rewritten as its events,
+    with nothing left pending; ids flushed this way are never emitted again.
+    """
+    pending_path, progress_path = _event_paths(events_path)
+    if not _path_exists(spark, progress_path):
+        return
+    full = "seen_max timestamp, " + f"{BATCH_COLUMN} bigint"
+    last = spark.read.schema(full).parquet(progress_path).agg(F.max(BATCH_COLUMN)).first()[0]
+    if last is None:
+        return
+    waiting = _batch_rows(spark, pending_path, last, PENDING_SCHEMA)
+    if waiting is None or waiting.limit(1).count() == 0:
+        return
+    done = _batch_rows(spark, events_path, last, EVENT_SCHEMA)
+    merged = waiting.select(*EV.EVENT_COLUMNS)
+    if done is not None:
+        merged = done.select(*EV.EVENT_COLUMNS).unionByName(merged)
+    # Materialised in the shared checkpoint folder: the rewrite replaces partitions it reads.
+    shared_root(spark)
+    merged = merged.checkpoint(eager=True)
+    _write_batch(merged, events_path, last)
+    _write_batch(waiting.where(F.lit(False)), pending_path, last)
+
+
 def start_deal_alerts(
     events: DataFrame,
     alerts_path: str,

@@ -60,12 +60,13 @@ def test_deal_scores_stream_equals_batch_across_restarts(spark, data_dir, scratc
 
 def test_events_stream_equals_batch_across_restarts(spark, data_dir, scratch):
     root = os.path.join(data_dir, "sf0.001")
-    parts = split_table(f"{root}/price_snapshots.parquet", f"{scratch}/parts", 3)
+    parts = split_table(f"{root}/price_snapshots.parquet", f"{scratch}/parts", 6)
     base = fixed_baselines(spark, root, scratch)
-    for upto in (1, 3, 3):
+    for upto in (1, 4, 6, 6):
         arrive(parts, f"{scratch}/inbox", upto)
         stream = table_stream(spark, f"{scratch}/inbox", PRICE_SNAPSHOTS, max_files_per_trigger=1)
         J.start_price_drop_events_stream(stream, base, f"{scratch}/events", f"{scratch}/ck").awaitTermination()
+    J.flush_price_drop_events(spark, f"{scratch}/events")
     got = J.read_batched(spark, f"{scratch}/events", J.EVENT_SCHEMA, EV.EVENT_COLUMNS)
     expected = EV.price_drop_events(core.scores(spark, root))
     assert got.count() == got.select("snapshot_id").distinct().count()
@@ -121,3 +122,37 @@ def test_incremental_scoring_equals_as_of_rule(spark, data_dir, scratch):
     expected = H.score_as_of(core.staged_snapshots(spark, root),
                              spark.read.schema(BASELINE_VERSIONS).parquet(versions))
     assert rows_of(got) == rows_of(expected)
+
+
+def test_events_wait_for_all_rows_of_an_id(spark, scratch):
+    import datetime as dt
+    from decimal import Decimal
+
+    t0 = dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc)
+    base = spark.createDataFrame(
+        [("b", "AAA", "BBB", 2, Decimal(150), Decimal(200), Decimal(250), 500, 900, 2024, 2025)], ROUTE_BASELINES
+    )
+
+    def quote(sid, polled, price):
+        return (sid, polled, "AAA", "BBB", "AA", "economy", price, 5, dt.date(2026, 5, 1), 30)
+
+    batches = [
+        [quote("X", t0, 170.0), quote("Y", t0, 160.0)],
+        # A cheaper cabin of X arrives in the next batch, while X still waits.
+        [quote("X", t0, 150.0), quote("Z", t0 + dt.timedelta(days=10), 160.0)],
+        # Polled long before the newest poll seen: late, dropped.
+        [quote("W", t0 - dt.timedelta(days=30), 100.0)],
+    ]
+    inbox = f"{scratch}/inbox"
+    os.makedirs(inbox)
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, PRICE_SNAPSHOTS).coalesce(1).write.parquet(f"{scratch}/b{i}")
+        src = [f for f in os.listdir(f"{scratch}/b{i}") if f.endswith(".parquet")][0]
+        os.link(f"{scratch}/b{i}/{src}", f"{inbox}/part-{i:03d}.parquet")
+        stream = table_stream(spark, inbox, PRICE_SNAPSHOTS, max_files_per_trigger=1)
+        J.start_price_drop_events_stream(stream, base, f"{scratch}/events", f"{scratch}/ck").awaitTermination()
+    before_flush = {r.snapshot_id for r in J.read_batched(spark, f"{scratch}/events", J.EVENT_SCHEMA, ["snapshot_id"]).collect()}
+    assert before_flush == {"X", "Y"}
+    J.flush_price_drop_events(spark, f"{scratch}/events")
+    got = {r.snapshot_id: r.price_usd for r in J.read_batched(spark, f"{scratch}/events", J.EVENT_SCHEMA, EV.EVENT_COLUMNS).collect()}
+    assert got == {"X": Decimal("150"), "Y": Decimal("160"), "Z": Decimal("160")}
