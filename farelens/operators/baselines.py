@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelens.functions.columns import surrogate_key
-from farelens.operators.grouped import approx_quantiles, rank_quantiles
+from farelens.operators.grouped import rank_quantiles
 
 QUARTILES = {"p25_fare_usd": "0.25", "median_fare_usd": "0.5", "p75_fare_usd": "0.75"}
 ROUTE = ["route_origin", "route_dest"]
@@ -44,24 +44,30 @@ def fare_quartiles(fares: DataFrame, dims: Sequence[str], exact: bool = True) ->
     """Quartiles, record count, passengers and year span of ``fare_usd`` per ``dims``.
 
     Exact mode collapses records to distinct fares per group before ranking;
-    approximate mode uses a sketch with rank error at most n / 10,000.
+    approximate mode computes a sketch (rank error at most n / 10,000) and the
+    volume in one map-side-combined aggregation, a single shuffle.
     """
     if exact:
         return rank_quantiles(
             fares, dims, "fare_usd", QUARTILES, count_name="sample_size", partials=_VOLUME
         ).withColumn("total_passengers", F.col("total_passengers").cast("long"))
-    quart = approx_quantiles(fares, dims, "fare_usd", QUARTILES)
-    volume = fares.groupBy(*dims).agg(
+    names = list(QUARTILES)
+    sketch = F.percentile_approx("fare_usd", [float(QUARTILES[n]) for n in names], 10_000)
+    agg = fares.groupBy(*dims).agg(
+        sketch.alias("_q"),
         F.count(F.lit(1)).alias("sample_size"),
         F.sum("passengers").cast("long").alias("total_passengers"),
         F.min("year").alias("earliest_year"),
         F.max("year").alias("latest_year"),
     )
-    # Both sides hold one row per group; a null-safe struct key keeps null dimensions joinable.
-    key = F.struct(*dims)
-    return quart.withColumn("_k", key).join(
-        volume.withColumn("_k", key).drop(*dims), "_k"
-    ).drop("_k")
+    return agg.select(
+        *dims,
+        *[F.get(F.col("_q"), i).alias(n) for i, n in enumerate(names)],
+        "sample_size",
+        "total_passengers",
+        "earliest_year",
+        "latest_year",
+    )
 
 
 def route_baselines(fares: DataFrame, exact: bool = False) -> DataFrame:

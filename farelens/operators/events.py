@@ -74,7 +74,8 @@ def deal_alerts_batch(events: DataFrame) -> DataFrame:
     rows, ``detections`` distinct event ids.
     """
     per_event = _per_event(events)
-    pick = F.min(F.struct("published_at", "event_id", *[c for c in ALERT_COLUMNS if c not in ("snapshot_id", "event_id", "published_at")]))
+    payload = [c for c in ALERT_COLUMNS if c not in ("snapshot_id", "event_id", "published_at")]
+    pick = F.min(F.struct("published_at", "event_id", *payload))
     agg = per_event.groupBy("snapshot_id").agg(
         pick.alias("a"),
         F.sum("_copies").cast("long").alias("deliveries"),

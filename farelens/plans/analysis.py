@@ -7,7 +7,6 @@ composes operators from ``farelens.operators``.
 from __future__ import annotations
 
 import datetime as dt
-from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,7 +133,10 @@ def baselines_by_year(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Monthly load cutoffs replayed by default: the first instant of each month over the last year of loads.
-DEFAULT_CUTOFFS = [dt.datetime(2025 + (m - 1) // 12, (m - 1) % 12 + 1, 1, tzinfo=dt.timezone.utc) for m in range(3, 16)]
+DEFAULT_CUTOFFS = [
+    dt.datetime(2025 + (m - 1) // 12, (m - 1) % 12 + 1, 1, tzinfo=dt.timezone.utc)
+    for m in range(3, 16)
+]
 
 
 def baselines_as_of_loads(

@@ -256,7 +256,10 @@ def load_status(lines: DataFrame, parsed: DataFrame) -> DataFrame:
         "archive",
         archive_year().alias("year"),
         archive_quarter().alias("quarter"),
-        F.when(error.isNull(), F.coalesce(F.col("_kept"), F.lit(0))).otherwise(F.lit(0)).cast("long").alias("rows"),
+        F.when(error.isNull(), F.coalesce(F.col("_kept"), F.lit(0)))
+        .otherwise(F.lit(0))
+        .cast("long")
+        .alias("rows"),
         error.alias("error"),
     )
 

@@ -8,7 +8,6 @@ nothing and existing rows are never rewritten.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from farelens.functions.columns import utc_date
 from farelens.operators.quotes import SNAPSHOT_RAW_COLUMNS, unseen_quotes

@@ -4,12 +4,10 @@ import os
 import time
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from farelens.operators import events as EV
 from farelens.operators import history as H
 from farelens.operators import scoring as S
-from farelens.operators import staging as ST
 from farelens.plans import core
 from farelens.schemas import BASELINE_VERSIONS, DEAL_EVENTS, PRICE_SNAPSHOTS, ROUTE_BASELINES, STAGED_SNAPSHOTS
 from farelens.streaming import jobs as J

@@ -1,6 +1,5 @@
 """Table-level jobs: snapshot writes and merges, the versioned baseline history."""
 
-import datetime as dt
 import os
 
 from pyspark.sql import functions as F
