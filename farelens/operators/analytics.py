@@ -244,3 +244,68 @@ def backtest_deals(
         )
         .withColumn("deal_rate", _rate("deals", "scored"))
     )
+
+
+def route_fare_trend(fares: DataFrame) -> DataFrame:
+    """Annual fare level per route: records, passengers, exact median, and change on the prior year.
+
+    ``change_vs_prior_year`` is the median over the previous year's median as a
+    double, null when the route has no fares that year; null years are skipped.
+    """
+    yearly = rank_quantiles(
+        fares.where(F.col("year").isNotNull()),
+        [*ROUTE, "year"],
+        "fare_usd",
+        {"median_fare_usd": "0.5"},
+        "records",
+        partials=[("passengers", "sum", "passengers")],
+    )
+    prior = yearly.select(
+        *ROUTE, (F.col("year") + 1).alias("year"), F.col("median_fare_usd").alias("_prior")
+    )
+    return yearly.join(prior, [*ROUTE, "year"], "left").select(
+        *ROUTE,
+        "year",
+        "records",
+        F.col("passengers").cast("long").alias("passengers"),
+        "median_fare_usd",
+        F.try_divide(
+            F.col("median_fare_usd").cast("double"), F.col("_prior").cast("double")
+        ).alias("change_vs_prior_year"),
+    )
+
+
+def carrier_share_shift(fares: DataFrame) -> DataFrame:
+    """Each carrier's passenger share of its route per quarter, against the quarter before.
+
+    Periods are calendar quarters (year and quarter both known). ``prev_share``
+    is the carrier's share on the route in the immediately preceding quarter,
+    null when it carried no one then; ``share_change`` is the difference.
+    Null carriers form their own group.
+    """
+    period = (F.col("year") * 4 + F.col("quarter") - 1).alias("period")
+    known = fares.where(F.col("year").isNotNull() & F.col("quarter").isNotNull())
+    per_carrier = known.groupBy(*ROUTE, "year", "quarter", period, "carrier").agg(
+        F.sum("passengers").cast("long").alias("passengers")
+    )
+    per_route = per_carrier.groupBy(*ROUTE, "period").agg(
+        F.sum("passengers").alias("_route_passengers")
+    )
+    shares = per_carrier.join(per_route, [*ROUTE, "period"]).withColumn(
+        "share", F.col("passengers").cast("double") / F.col("_route_passengers").cast("double")
+    )
+    key = F.struct(*ROUTE, "carrier", "period")
+    before = shares.select(
+        F.struct(*ROUTE, "carrier", (F.col("period") + 1).alias("period")).alias("_k"),
+        F.col("share").alias("prev_share"),
+    )
+    return shares.withColumn("_k", key).join(before, "_k", "left").select(
+        *ROUTE,
+        "year",
+        "quarter",
+        "carrier",
+        "passengers",
+        "share",
+        "prev_share",
+        (F.col("share") - F.col("prev_share")).alias("share_change"),
+    )

@@ -293,3 +293,13 @@ def merge_conformed_quotes(
     from farelens.sources.snapshot_table import merge_into_snapshots
 
     return merge_into_snapshots(spark, conformed_quotes(spark, root, as_of), table_path)
+
+
+def route_fare_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Annual median fare per route with its change on the prior year."""
+    return A.route_fare_trend(core.cleaned_fares(spark, root))
+
+
+def carrier_share_shift(spark: SparkSession, root: str) -> DataFrame:
+    """Carrier passenger shares per route and quarter against the quarter before."""
+    return A.carrier_share_shift(core.cleaned_fares(spark, root))

@@ -48,6 +48,8 @@ DEPENDS = {
     "merge_quotes_into_snapshots": ["conform_quotes"],
     "write_clustered_snapshots": ["stage_snapshots"],
     "deal_scores_stream": ["deal_scores"],
+    "route_fare_trend": ["stage_fares"],
+    "carrier_share_shift": ["stage_fares"],
     "price_drop_events_stream": ["price_drop_events"],
 }
 

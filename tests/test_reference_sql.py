@@ -58,6 +58,8 @@ JOBS = {
     "write_clustered_snapshots": marts.write_clustered_snapshots,
     "deal_scores_stream": streams.deal_scores_stream,
     "price_drop_events_stream": streams.price_drop_events_stream,
+    "route_fare_trend": analysis.route_fare_trend,
+    "carrier_share_shift": analysis.carrier_share_shift,
 }
 
 
