@@ -107,15 +107,17 @@ CLUSTERED_COLUMNS = [*S.SNAPSHOT_COLUMNS, "polled_date"]
 def write_clustered(snapshots: DataFrame, path: str, max_records_per_file: int = 1_000_000) -> None:
     """Write staged quotes partitioned by UTC poll day, rows of a route stored together.
 
-    Range partitioning on (day, route) spreads a busy day over many tasks while
-    keeping each route's rows contiguous; each task sorts its slice by the same
-    keys before writing, so files hold route runs and can be skipped by route.
+    Range partitioning on (day, route, snapshot id) spreads a busy day, and a
+    busy route within it, over many tasks while keeping each route's rows
+    contiguous; each task sorts its slice by the same keys before writing, so
+    files hold route runs whose min/max statistics let readers skip by route.
     """
     n = snapshots.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    keys = ["polled_date", "route_origin", "route_dest", "snapshot_id"]
     keyed = snapshots.withColumn("polled_date", utc_date("polled_at"))
     (
-        keyed.repartitionByRange(int(n), "polled_date", "route_origin", "route_dest")
-        .sortWithinPartitions("polled_date", "route_origin", "route_dest")
+        keyed.repartitionByRange(int(n), *keys)
+        .sortWithinPartitions(*keys)
         .write.mode("overwrite")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("polled_date")

@@ -185,11 +185,12 @@ def parse_lines(lines: DataFrame, as_of: dt.datetime | Column) -> DataFrame:
 
     Adds ``_bad`` (field count differs from the header's, or a number cannot be
     read) next to the typed fare columns. Fields that are empty are null; text
-    stays as written.
+    stays as written. The nine fields are cut out in one projection and typed in
+    the next, so each is extracted once per line.
     """
     heads = archive_headers(lines)
     data = lines.where(F.col("line_no") > 1).join(heads, ["archive", "member_no"])
-    rows = data.select(
+    split = data.select(
         "archive",
         "line_no",
         "n_fields",
@@ -202,24 +203,30 @@ def parse_lines(lines: DataFrame, as_of: dt.datetime | Column) -> DataFrame:
             F.col(f"pos_{t}").isNotNull(),
             unquote(F.try_element_at(F.col("_f"), F.col(f"pos_{t}").cast("int"))),
         )
-        return F.when(raw != "", raw)
+        return F.when(raw != "", raw).alias(f"_t_{t}")
 
+    texts = split.select(
+        "archive",
+        "line_no",
+        (F.size("_f") == F.col("n_fields")).alias("_count_ok"),
+        *[field(t) for t in TARGETS],
+    )
     out = [F.col("archive"), F.col("line_no")]
-    ok = F.size("_f") == F.col("n_fields")
+    ok = F.col("_count_ok")
     for t in INTEGER_TARGETS:
-        value, readable = _integer(field(t))
+        value, readable = _integer(F.col(f"_t_{t}"))
         out.append(value.alias(t))
         ok = ok & readable
-    fare_text = field("mkt_fare_usd")
+    fare_text = F.col("_t_mkt_fare_usd")
     fare = fare_text.try_cast("double")
     ok = ok & (fare_text.isNull() | fare.isNotNull())
     out.append(fare.alias("mkt_fare_usd"))
     for t in TEXT_TARGETS:
-        out.append(field(t).alias(t))
+        out.append(F.col(f"_t_{t}").alias(t))
     stamp = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp")
     out.append(stamp.alias("loaded_at"))
     out.append((~ok).alias("_bad"))
-    return rows.select(*out)
+    return texts.select(*out)
 
 
 def kept_fare(fare: Column, passengers: Column) -> Column:
@@ -264,14 +271,23 @@ def load_status(lines: DataFrame, parsed: DataFrame) -> DataFrame:
     )
 
 
-def archive_fares(lines: DataFrame, as_of: dt.datetime | Column) -> tuple[DataFrame, DataFrame]:
+def archive_fares(
+    lines: DataFrame, as_of: dt.datetime | Column, materialize: bool = True
+) -> tuple[DataFrame, DataFrame]:
     """Fare rows of the archives that parsed whole, and the per-archive load report.
 
     A row is kept when its fare and passengers are positive; repeats stay. An
     archive with no CSV member, a missing required column, or any bad line
-    contributes no rows.
+    contributes no rows. With ``materialize`` the parsed lines are checkpointed
+    once to the shared checkpoint folder, so the load report and the published
+    rows read one parse, and a lost executor never forces a re-parse.
     """
     parsed = parse_lines(lines, as_of)
+    if materialize:
+        from farelens.session import shared_root
+
+        shared_root(lines.sparkSession)
+        parsed = parsed.checkpoint(eager=True)
     report = load_status(lines, parsed)
     loaded = report.where(F.col("error").isNull()).select("archive")
     rows = (
