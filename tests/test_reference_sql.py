@@ -6,7 +6,7 @@ import pytest
 
 from farelens.plans import analysis, core, marts, streams
 from farelens.plans.reference_sql import available, reference_sql
-from tests.oracle import duck, reference_rows, rows_of
+from tests.sql_check import duck, reference_rows, rows_of
 
 JOBS = {
     "stage_fares": core.staged_fares,

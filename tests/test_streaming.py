@@ -12,7 +12,7 @@ from farelens.plans import core
 from farelens.schemas import BASELINE_VERSIONS, DEAL_EVENTS, PRICE_SNAPSHOTS, ROUTE_BASELINES, STAGED_SNAPSHOTS
 from farelens.streaming import jobs as J
 from farelens.streaming.sources import table_stream
-from tests.oracle import rows_of
+from tests.sql_check import rows_of
 
 
 def split_table(src, folder, parts):

@@ -11,7 +11,7 @@ from farelens.plans.history_table import merge_history_table, read_history
 from farelens.schemas import BASELINE_VERSIONS
 from farelens.sources import snapshot_table as SN
 from farelens.sources.tables import read_table
-from tests.oracle import rows_of
+from tests.sql_check import rows_of
 
 
 def test_snapshot_table_append_replace_and_merge(spark, data_dir, scratch):
