@@ -70,6 +70,15 @@ def fare_quartiles(fares: DataFrame, dims: Sequence[str], exact: bool = True) ->
     )
 
 
+def baselines_by(fares: DataFrame, dims: Sequence[str], exact: bool = True) -> DataFrame:
+    """Baselines over any grouping of cleaned fares: quartiles, records, passengers, year span.
+
+    ``dims`` may name any fare column (route columns, quarter, carrier, year...);
+    null values of a dimension form their own group.
+    """
+    return fare_quartiles(fares, list(dims), exact=exact)
+
+
 def route_baselines(fares: DataFrame, exact: bool = False) -> DataFrame:
     """One baseline per (route, quarter) from staged or cleaned fares.
 

@@ -227,3 +227,25 @@ def test_new_archives_load_once_across_runs_and_crashes(spark, scratch):
     stamps = {r.archive: r.loaded_at for r in ingest.loaded_archives(spark, ledger).collect()}
     assert stamps["market_fares_2024_q1_vol1.zip"].day == 1
     assert stamps["market_fares_2024_q2_vol1.zip"].day == 2
+
+
+def test_zip_archives_read_as_lines(spark, scratch):
+    import zipfile
+
+    from farelens.sources.zip_archives import read_zip_archives
+
+    folder = f"{scratch}/zips"
+    os.makedirs(folder)
+    for archive, members in CASES.items():
+        with zipfile.ZipFile(f"{folder}/{archive}", "w") as z:
+            for member, lines in members:
+                z.writestr(member, "\r\n".join(lines) + "\r\n")
+    with open(f"{folder}/market_fares_2026_q1_vol1.zip", "wb") as f:
+        f.write(b"PK\x03\x04 this archive is cut short")  # made up for the test: a damaged archive
+    lines = read_zip_archives(spark, folder)
+    expected = lines_df(spark, CASES)
+    got = lines.where(F.col("archive") != "market_fares_2026_q1_vol1.zip")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+    _, report = AR.archive_fares(lines, AS_OF)
+    status = {r.archive: r.error for r in report.collect()}
+    assert status["market_fares_2026_q1_vol1.zip"] == "no CSV member"
