@@ -16,7 +16,6 @@ from typing import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from farelens.schemas import ARCHIVE_LINES
 
@@ -61,6 +60,6 @@ def read_zip_archives(spark: SparkSession, path: str, glob: str = "*.zip") -> Da
         .load(path)
         .select("path", "content")
     )
-    # One archive per partition: archives are not splittable and are read whole.
-    per_archive = files.repartition(F.col("path"))
-    return per_archive.mapInPandas(_archive_lines, schema=ARCHIVE_LINES)
+    # Each binary record is one whole archive, read by the task that scanned it;
+    # the bytes are never shuffled.
+    return files.mapInPandas(_archive_lines, schema=ARCHIVE_LINES)
