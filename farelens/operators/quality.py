@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from typing import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -141,7 +141,7 @@ def quartile_order(baselines: DataFrame, relation: str, row_ref: Column) -> Data
 
 
 def source_freshness(
-    spark: SparkSession, sources: Mapping[str, tuple[DataFrame, str]], as_of, max_ages: Mapping[str, int]
+    sources: Mapping[str, tuple[DataFrame, str]], as_of, max_ages: Mapping[str, int]
 ) -> DataFrame:
     """One row per source: newest stamp, its age at ``as_of`` in whole seconds, and staleness.
 

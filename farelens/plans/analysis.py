@@ -239,7 +239,7 @@ def check_source_freshness(
         "fares_historical": int(fare_max_age.total_seconds()),
         "price_snapshots": int(snapshot_max_age.total_seconds()),
     }
-    return Q.source_freshness(spark, sources, as_of, ages)
+    return Q.source_freshness(sources, as_of, ages)
 
 
 def null_profile(spark: SparkSession, root: str) -> DataFrame:

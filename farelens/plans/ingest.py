@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from farelens.sources import archives as AR
 from farelens.sources import fare_table as FT
 from farelens.sources.tables import read_table
+from farelens.sources.paths import path_exists
 
 # Load stamp used when a job is not given one (UTC).
 DEFAULT_LOAD_AS_OF = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
@@ -96,15 +97,9 @@ def load_archives(
 LEDGER_SCHEMA = "archive string, run_id string, loaded_at timestamp"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def loaded_archives(spark: SparkSession, ledger_path: str) -> DataFrame:
     """The ledger: one row per archive loaded, with the run that loaded it."""
-    if not _exists(spark, ledger_path):
+    if not path_exists(spark, ledger_path):
         return spark.createDataFrame([], LEDGER_SCHEMA)
     return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
 
@@ -153,7 +148,7 @@ def read_new_archive_fares(spark: SparkSession, table_path: str, ledger_path: st
     """Fare rows of every committed run."""
     from farelens.schemas import FARES_HISTORICAL
 
-    if not _exists(spark, table_path):
+    if not path_exists(spark, table_path):
         return spark.createDataFrame([], FARES_HISTORICAL)
     rows = spark.read.schema(FARES_HISTORICAL + ", run_id string").parquet(table_path)
     runs = loaded_archives(spark, ledger_path).select("run_id").distinct()

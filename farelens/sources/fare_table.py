@@ -13,20 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelens.schemas import FARES_HISTORICAL
 from farelens.sources.archives import FARE_COLUMNS
+from farelens.sources.paths import path_exists
 
 PARTITION_COLUMNS = ["year", "quarter"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
-
-
 def ensure_fare_table(spark: SparkSession, path: str) -> None:
     """Create the empty, partitioned fare table at ``path`` unless it exists."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         empty = spark.createDataFrame([], FARES_HISTORICAL)
         empty.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(path)
 

@@ -12,19 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from farelens.functions.columns import utc_date
 from farelens.operators.quotes import SNAPSHOT_RAW_COLUMNS, unseen_quotes
 from farelens.schemas import PRICE_SNAPSHOTS
+from farelens.sources.paths import path_exists
 
 PARTITION_COLUMN = "polled_date"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def ensure_snapshot_table(spark: SparkSession, path: str) -> None:
     """Create the empty, day-partitioned snapshot table at ``path`` unless it exists."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         empty = spark.createDataFrame([], PRICE_SNAPSHOTS)
         write_snapshots(empty, path, replace=False)
 

@@ -18,6 +18,7 @@ from farelens.operators import scoring as S
 from farelens.operators import staging as ST
 from farelens.schemas import STAGED_SNAPSHOTS
 from farelens.session import shared_root
+from farelens.sources.paths import path_exists
 
 BATCH_COLUMN = "_batch_id"
 
@@ -29,12 +30,6 @@ EVENT_SCHEMA = (
 PENDING_SCHEMA = EVENT_SCHEMA + ", _id_latest timestamp"
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows under its batch id, replacing only that batch's output."""
     (
@@ -48,7 +43,7 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def _earlier_batches(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame | None:
     """Rows written by batches before ``batch_id``, or None before the first write."""
-    if not _path_exists(spark, path):
+    if not path_exists(spark, path):
         return None
     full = f"{schema}, {BATCH_COLUMN} bigint"
     return spark.read.schema(full).parquet(path).where(F.col(BATCH_COLUMN) < batch_id)
@@ -82,7 +77,7 @@ def start_deal_scores_stream(
 
 def _batch_rows(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame | None:
     """Rows written by exactly one batch, or None when the table does not exist yet."""
-    if not _path_exists(spark, path):
+    if not path_exists(spark, path):
         return None
     full = f"{schema}, {BATCH_COLUMN} bigint"
     return spark.read.schema(full).parquet(path).where(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
@@ -157,7 +152,7 @@ def flush_price_drop_events(spark: SparkSession, events_path: str) -> None:
     with nothing left pending; ids flushed this way are never emitted again.
     """
     pending_path, progress_path = _event_paths(events_path)
-    if not _path_exists(spark, progress_path):
+    if not path_exists(spark, progress_path):
         return
     full = "seen_max timestamp, " + f"{BATCH_COLUMN} bigint"
     last = spark.read.schema(full).parquet(progress_path).agg(F.max(BATCH_COLUMN)).first()[0]
