@@ -79,7 +79,7 @@ def stage_snapshots_incremental(spark: SparkSession, root: str) -> DataFrame:
         _snapshot_stream(spark, root), f"{folder}/staged", f"{folder}/checkpoint"
     )
     q.awaitTermination()
-    return J.read_batched(spark, f"{folder}/staged", STAGED_SNAPSHOTS, S.SNAPSHOT_COLUMNS)
+    return spark.read.schema(STAGED_SNAPSHOTS).parquet(f"{folder}/staged").select(*S.SNAPSHOT_COLUMNS)
 
 
 def score_incremental_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,9 @@
 The settings favour the runtime re-planning of adaptive query execution: shuffle
 partitions are coalesced after each stage, joins switch to broadcast only once
 the materialised size of a side is known to be small, and skewed join
-partitions are split. Timestamps are read and written in UTC.
+partitions are split. Timestamps are read and written in UTC. Streaming state
+lives in RocksDB, on local disk with checkpointed snapshots, so large
+deduplication state does not sit on the JVM heap.
 """
 
 from __future__ import annotations
@@ -19,6 +21,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -16,7 +16,6 @@ from farelens.operators import events as EV
 from farelens.operators import history as H
 from farelens.operators import scoring as S
 from farelens.operators import staging as ST
-from farelens.schemas import STAGED_SNAPSHOTS
 from farelens.session import shared_root
 from farelens.sources.paths import path_exists
 
@@ -198,26 +197,18 @@ def start_incremental_staging(
     checkpoint_path: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Stage arriving quotes, adding one row per snapshot id not staged by an earlier batch.
+    """Stage arriving quotes, adding one row per snapshot id never staged before.
 
-    The staged table itself is the record of ids seen: each batch keeps one
-    valid row per id and anti-joins the ids of earlier batches.
+    Streaming deduplication on the snapshot id keeps every id seen in the
+    query's state store (one small key per id, disk-backed with RocksDB), so
+    each batch checks only its own rows against that state instead of scanning
+    the staged table. Which of an id's rows is kept follows arrival. The file
+    sink and the checkpoint make restarts neither repeat nor skip rows.
     """
-    spark = snapshots.sparkSession
-    staged = ST.stage_snapshots(snapshots)
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        first = batch.groupBy("snapshot_id").agg(
-            F.min(F.struct(*[c for c in S.SNAPSHOT_COLUMNS if c != "snapshot_id"])).alias("r")
-        ).select("snapshot_id", "r.*")
-        earlier = _earlier_batches(spark, staged_path, batch_id, STAGED_SNAPSHOTS)
-        if earlier is not None:
-            first = first.join(earlier.select("snapshot_id"), "snapshot_id", "left_anti")
-        _write_batch(first.select(*S.SNAPSHOT_COLUMNS), staged_path, batch_id)
-
-    writer = staged.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint_path)
+    staged = ST.stage_snapshots(snapshots).dropDuplicates(["snapshot_id"])
+    writer = staged.writeStream.format("parquet").option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return writer.outputMode("append").start(staged_path)
 
 
 def start_incremental_scoring(

@@ -100,7 +100,7 @@ def test_incremental_staging_keeps_one_row_per_id(spark, data_dir, scratch):
         arrive(parts, f"{scratch}/inbox", upto)
         stream = table_stream(spark, f"{scratch}/inbox", PRICE_SNAPSHOTS, max_files_per_trigger=1)
         J.start_incremental_staging(stream, f"{scratch}/staged", f"{scratch}/ck").awaitTermination()
-    got = J.read_batched(spark, f"{scratch}/staged", STAGED_SNAPSHOTS, S.SNAPSHOT_COLUMNS)
+    got = spark.read.schema(STAGED_SNAPSHOTS).parquet(f"{scratch}/staged").select(*S.SNAPSHOT_COLUMNS)
     staged = core.staged_snapshots(spark, root)
     assert got.count() == got.select("snapshot_id").distinct().count()
     assert got.count() == staged.select("snapshot_id").distinct().count()
