@@ -42,3 +42,19 @@ def test_history_merge_in_steps_equals_full_history(spark, data_dir, scratch):
     assert once == rows_of(H.baseline_history(versions))
     merge_history_table(spark, versions, f"{scratch}/h")
     assert rows_of(read_history(spark, f"{scratch}/h")) == once
+
+
+def test_publishing_jobs(spark, data_dir, scratch):
+    from farelens.plans import core, publish
+
+    root = os.path.join(data_dir, "sf0.001")
+    publish.write_quarantines(spark, root, scratch)
+    publish.write_quarantines(spark, root, scratch)
+    q = spark.read.parquet(f"{scratch}/quarantine_fares")
+    assert q.count() == core.fares_quarantine(spark, root).count()
+    first = publish.append_price_drop_events(spark, root, f"{scratch}/events")
+    assert first == analysis.price_drop_events(spark, root).count() > 0
+    assert publish.append_price_drop_events(spark, root, f"{scratch}/events") == 0
+    assert rows_of(publish.read_events(spark, f"{scratch}/events")) == rows_of(analysis.price_drop_events(spark, root))
+    publish.rebuild_alerts(spark, root, f"{scratch}/alerts")
+    assert spark.read.parquet(f"{scratch}/alerts").count() == analysis.deal_alerts_batch(spark, root).count()
