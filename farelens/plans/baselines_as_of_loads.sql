@@ -1,6 +1,6 @@
 -- Exact baselines at each monthly load cutoff from 2025-03-01 to 2026-03-01 (reference SQL for baselines_as_of_loads).
 WITH cuts AS (
-    SELECT CAST(c AS TIMESTAMPTZ) AS cutoff
+    SELECT timezone('UTC', c) AS cutoff
     FROM generate_series(TIMESTAMP '2025-03-01', TIMESTAMP '2026-03-01', INTERVAL 1 MONTH) t(c)
 ), f AS (
     SELECT c.cutoff, s.* FROM stage_fares s JOIN cuts c ON s.loaded_at <= c.cutoff

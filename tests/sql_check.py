@@ -1,5 +1,6 @@
 """Compare a Spark result with DuckDB's answer to the same question over the same tables."""
 
+import datetime as dt
 import math
 from decimal import Decimal
 
@@ -17,7 +18,7 @@ def _norm(v):
     if isinstance(v, Decimal):
         return round(float(v), 6)
     if getattr(v, "tzinfo", None) is not None:
-        return v.replace(tzinfo=None)
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return v
 
 
