@@ -52,3 +52,9 @@ def test_scoring_join_is_an_equi_join(spark, data_dir):
     df.write.format("noop").mode("overwrite").save()
     text = plan_text(df)
     assert "LeftOuter" in text
+
+
+def test_sketch_baselines_take_one_shuffle(spark, data_dir):
+    text = plan_text(core.baselines_approx(spark, os.path.join(data_dir, "sf0.001")))
+    assert text.count("Exchange") == 1
+    assert "Window" not in text
