@@ -186,6 +186,7 @@ def test_reload_replaces_only_touched_quarters(spark, scratch):
     from farelens.schemas import FARES_HISTORICAL
 
     table = f"{scratch}/fares"
+    # Rows made up for the test: the table as it stood before the reload.
     old = [
         (2024, 1, "X", "Y", 1, "AA", 10.0, 1, 1, AS_OF),  # replaced: quarter reloaded
         (2024, 1, "X", "Y", 1, "AA", 10.0, 1, 1, AS_OF),  # replaced, with its repeat

@@ -31,6 +31,7 @@ def brute_forecast(series):
 
 
 def test_forecast_matches_least_squares(spark):
+    # Made-up quarterly medians for the test.
     series = {
         "AAA": {(2023, 1): 100, (2023, 2): 120, (2023, 3): 90, (2023, 4): 110, (2024, 1): 104, (2024, 2): 126},
         "BBB": {(2024, 3): 300},

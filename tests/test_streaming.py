@@ -131,6 +131,7 @@ def test_events_wait_for_all_rows_of_an_id(spark, scratch):
         [("b", "AAA", "BBB", 2, Decimal(150), Decimal(200), Decimal(250), 500, 900, 2024, 2025)], ROUTE_BASELINES
     )
 
+    # Quotes made up for the test.
     def quote(sid, polled, price):
         return (sid, polled, "AAA", "BBB", "AA", "economy", price, 5, dt.date(2026, 5, 1), 30)
 

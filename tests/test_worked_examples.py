@@ -11,6 +11,7 @@ from farelens.operators import scoring as S
 from farelens.operators import staging as ST
 from farelens.schemas import FARES_HISTORICAL, PRICE_SNAPSHOTS
 
+# Fares and quotes below are made up for the test, each row chosen to exercise one rule.
 NOW = dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc)
 NAN = float("nan")
 
