@@ -9,9 +9,10 @@ archive failed, naming each.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from typing import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.sources import archives as AR
@@ -19,6 +20,8 @@ from farelens.sources import fare_table as FT
 from farelens.sources.tables import read_table
 from farelens.sources.paths import path_exists
 
+log = logging.getLogger(__name__)
+
 # Load stamp used when a job is not given one (UTC).
 DEFAULT_LOAD_AS_OF = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 
@@ -77,10 +80,14 @@ def load_archives(
     """
     FT.ensure_fare_table(spark, table_path)
     rows, report = AR.archive_fares(lines, as_of)
+    # Count the rows as they are written, without a second pass over them.
+    written_rows = Observation("fare_load")
+    rows = rows.observe(written_rows, F.count(F.lit(1)).alias("rows"))
     if replace_partitions:
         FT.replace_fare_partitions(rows, table_path)
     else:
         FT.append_fares(rows, table_path)
+    log.info("loaded %s fare rows into %s", written_rows.get["rows"], table_path)
     stamped = report.withColumn("loaded_at", F.lit(as_of).cast("timestamp"))
     stamped.write.mode("append").parquet(report_path)
     written = spark.read.parquet(report_path).where(
