@@ -174,3 +174,8 @@ def reload_quarters(
     return load_archives(
         spark, lines, table_path, report_path, as_of, replace_partitions=True, fail_on_error=False
     )
+
+
+def archive_header_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Which source header each fare column used, over how many archives and releases."""
+    return AR.header_drift(_lines(spark, root))

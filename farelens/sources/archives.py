@@ -296,3 +296,26 @@ def archive_fares(
         .select(*FARE_COLUMNS)
     )
     return rows, report
+
+
+def header_drift(lines: DataFrame) -> DataFrame:
+    """Per fare column and source header: archives using it, and the first and last release.
+
+    A release is the year and quarter in the archive name; a null source header
+    counts the archives that lack the column. Spotting a header first used by
+    the newest release flags a naming change before it fails a load.
+    """
+    period = (archive_year() * 4 + archive_quarter() - 1).alias("_p")
+    used = resolve_headers(lines).select("target", "source_header", period)
+    agg = used.groupBy("target", "source_header").agg(
+        F.count(F.lit(1)).alias("archives"), F.min("_p").alias("_first"), F.max("_p").alias("_last")
+    )
+    return agg.select(
+        "target",
+        "source_header",
+        "archives",
+        F.floor(F.col("_first") / 4).cast("long").alias("first_year"),
+        (F.col("_first") % 4 + 1).cast("long").alias("first_quarter"),
+        F.floor(F.col("_last") / 4).cast("long").alias("last_year"),
+        (F.col("_last") % 4 + 1).cast("long").alias("last_quarter"),
+    )

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from farelens.plans import analysis, core, marts, streams
+from farelens.plans import analysis, core, ingest, marts, streams
 from farelens.plans.reference_sql import available, reference_sql
 from tests.sql_check import duck, reference_rows, rows_of
 
@@ -60,6 +60,7 @@ JOBS = {
     "price_drop_events_stream": streams.price_drop_events_stream,
     "route_fare_trend": analysis.route_fare_trend,
     "carrier_share_shift": analysis.carrier_share_shift,
+    "archive_header_drift": ingest.archive_header_drift,
 }
 
 
