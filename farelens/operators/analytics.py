@@ -309,3 +309,29 @@ def carrier_share_shift(fares: DataFrame) -> DataFrame:
         "prev_share",
         (F.col("share") - F.col("prev_share")).alias("share_change"),
     )
+
+
+def booking_curve(snapshots: DataFrame, max_days: int = 120) -> DataFrame:
+    """Quoted price per route by reported lead time, 0 to ``max_days`` days out.
+
+    ``median_price_usd`` is the price at rank ceil(n/2); ``mean_price_usd`` the
+    plain mean as a double. This is the curve the booking-window factor of the
+    expected fare approximates.
+    """
+    days = F.col("days_to_departure")
+    rows = snapshots.where(days.isNotNull() & (days >= 0) & (days <= max_days))
+    keys = [*ROUTE, "days_to_departure"]
+    stats = rank_quantiles(
+        rows,
+        keys,
+        "price_usd",
+        {"median_price_usd": "0.5"},
+        "quotes",
+        partials=[("_sum", "sum", "price_usd")],
+    )
+    return stats.select(
+        *keys,
+        "quotes",
+        (F.col("_sum").cast("double") / F.col("quotes")).alias("mean_price_usd"),
+        "median_price_usd",
+    )

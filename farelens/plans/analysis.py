@@ -303,3 +303,8 @@ def route_fare_trend(spark: SparkSession, root: str) -> DataFrame:
 def carrier_share_shift(spark: SparkSession, root: str) -> DataFrame:
     """Carrier passenger shares per route and quarter against the quarter before."""
     return A.carrier_share_shift(core.cleaned_fares(spark, root))
+
+
+def booking_curve(spark: SparkSession, root: str, max_days: int = 120) -> DataFrame:
+    """Mean and median quoted price per route by days to departure."""
+    return A.booking_curve(core.staged_snapshots(spark, root), max_days)

@@ -50,6 +50,7 @@ DEPENDS = {
     "deal_scores_stream": ["deal_scores"],
     "route_fare_trend": ["stage_fares"],
     "carrier_share_shift": ["stage_fares"],
+    "booking_curve": ["stage_snapshots"],
     "price_drop_events_stream": ["price_drop_events"],
 }
 

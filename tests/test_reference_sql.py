@@ -61,6 +61,7 @@ JOBS = {
     "route_fare_trend": analysis.route_fare_trend,
     "carrier_share_shift": analysis.carrier_share_shift,
     "archive_header_drift": ingest.archive_header_drift,
+    "booking_curve": analysis.booking_curve,
 }
 
 
