@@ -45,7 +45,14 @@ def build_session(
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    explicit = shuffle_partitions or "spark.sql.shuffle.partitions" in (extra_conf or {})
+    if not explicit and not spark.sparkContext.master.startswith("local"):
+        # Several shuffle partitions per core: large shuffles stay within executor
+        # memory, and adaptive execution coalesces the small ones after each stage.
+        cores = spark.sparkContext.defaultParallelism
+        spark.conf.set("spark.sql.shuffle.partitions", str(max(200, 4 * cores)))
+    return spark
 
 
 def shared_root(spark: SparkSession) -> str:
