@@ -335,3 +335,28 @@ def booking_curve(snapshots: DataFrame, max_days: int = 120) -> DataFrame:
         (F.col("_sum").cast("double") / F.col("quotes")).alias("mean_price_usd"),
         "median_price_usd",
     )
+
+
+def fare_histogram(fares: DataFrame, band_usd: int = 50) -> DataFrame:
+    """Staged fares per route and quarter counted in fixed dollar bands.
+
+    A fare falls in [band_low, band_low + band_usd); a null quarter forms its own
+    group. One aggregation, combined map-side, next to the quartiles it explains.
+    """
+    low = (F.floor(F.col("fare_usd") / F.lit(band_usd)) * F.lit(band_usd)).cast("long")
+    return (
+        fares.withColumn("band_low", low)
+        .groupBy(*ROUTE, F.col("quarter").alias("quarter_bucket"), "band_low")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.sum("passengers").cast("long").alias("passengers"),
+        )
+        .select(
+            *ROUTE,
+            "quarter_bucket",
+            "band_low",
+            (F.col("band_low") + F.lit(band_usd)).alias("band_high"),
+            "records",
+            "passengers",
+        )
+    )

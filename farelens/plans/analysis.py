@@ -308,3 +308,8 @@ def carrier_share_shift(spark: SparkSession, root: str) -> DataFrame:
 def booking_curve(spark: SparkSession, root: str, max_days: int = 120) -> DataFrame:
     """Mean and median quoted price per route by days to departure."""
     return A.booking_curve(core.staged_snapshots(spark, root), max_days)
+
+
+def fare_histogram(spark: SparkSession, root: str, band_usd: int = 50) -> DataFrame:
+    """Fare counts per route and quarter in fixed dollar bands."""
+    return A.fare_histogram(core.cleaned_fares(spark, root), band_usd)

@@ -51,6 +51,7 @@ DEPENDS = {
     "route_fare_trend": ["stage_fares"],
     "carrier_share_shift": ["stage_fares"],
     "booking_curve": ["stage_snapshots"],
+    "fare_histogram": ["stage_fares"],
     "price_drop_events_stream": ["price_drop_events"],
 }
 

@@ -62,6 +62,7 @@ JOBS = {
     "carrier_share_shift": analysis.carrier_share_shift,
     "archive_header_drift": ingest.archive_header_drift,
     "booking_curve": analysis.booking_curve,
+    "fare_histogram": analysis.fare_histogram,
 }
 
 
