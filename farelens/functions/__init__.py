@@ -5,11 +5,25 @@ from farelens.functions.columns import (
     deal_flag,
     deal_score,
     lead_bucket,
+    lead_days,
     money,
     route_dest,
     route_origin,
     surrogate_key,
     utc_date,
     utc_iso_instant,
-    valid_amount,
 )
+
+__all__ = [
+    "SURROGATE_NULL",
+    "deal_flag",
+    "deal_score",
+    "lead_bucket",
+    "lead_days",
+    "money",
+    "route_dest",
+    "route_origin",
+    "surrogate_key",
+    "utc_date",
+    "utc_iso_instant",
+]

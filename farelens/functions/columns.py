@@ -35,14 +35,6 @@ def route_dest(origin: str | Column = "origin", dest: str | Column = "dest") ->
     return F.greatest(_c(origin), _c(dest))
 
 
-def valid_amount(col: str | Column) -> Column:
-    """True for a positive, finite amount below the corruption bound; false for null."""
-    c = _c(col)
-    return F.coalesce(
-        (c > 0) & ~F.isnan(c) & (c < F.lit(float(MAX_AMOUNT))), F.lit(False)
-    )
-
-
 def money(col: str | Column) -> Column:
     """Dollar amount as ``decimal(18,9)``, rounded half-up to nine places."""
     return _c(col).cast("decimal(18,9)")
