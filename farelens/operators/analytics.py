@@ -360,3 +360,39 @@ def fare_histogram(fares: DataFrame, band_usd: int = 50) -> DataFrame:
             "passengers",
         )
     )
+
+
+def route_competition(fares: DataFrame, baselines: DataFrame) -> DataFrame:
+    """Carrier competition per route and quarter, next to the route's median fare.
+
+    ``carriers`` counts carrier values (a null carrier counts as one);
+    ``concentration`` is the sum of squared passenger shares (1.0 for a single
+    carrier); ``top_carrier`` has the largest share, ties going to the smaller
+    code, nulls first. Carriers are summed first, so the per-route step sees one
+    row per carrier.
+    """
+    keys = [*ROUTE, "quarter"]
+    per_carrier = fares.groupBy(*keys, "carrier").agg(F.sum("passengers").alias("_p"))
+    share = (
+        F.col("_p").cast("double") / F.sum("_p").over(Window.partitionBy(*keys)).cast("double")
+    )
+    shares = per_carrier.withColumn("_s", share)
+    per_route = shares.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("carriers"),
+        F.sum(F.col("_s") * F.col("_s")).alias("concentration"),
+        F.min(F.struct((-F.col("_s")).alias("neg"), F.col("carrier"))).alias("_top"),
+    )
+    key = F.struct(*keys)
+    medians = baselines.select(
+        *ROUTE, F.col("quarter_bucket").alias("quarter"), "median_fare_usd"
+    ).withColumn("_k", key)
+    joined = per_route.withColumn("_k", key).join(medians.drop(*keys), "_k", "left")
+    return joined.select(
+        *ROUTE,
+        F.col("quarter").alias("quarter_bucket"),
+        "carriers",
+        "concentration",
+        F.col("_top.carrier").alias("top_carrier"),
+        (-F.col("_top.neg")).alias("top_share"),
+        "median_fare_usd",
+    )

@@ -313,3 +313,8 @@ def booking_curve(spark: SparkSession, root: str, max_days: int = 120) -> DataFr
 def fare_histogram(spark: SparkSession, root: str, band_usd: int = 50) -> DataFrame:
     """Fare counts per route and quarter in fixed dollar bands."""
     return A.fare_histogram(core.cleaned_fares(spark, root), band_usd)
+
+
+def route_competition(spark: SparkSession, root: str) -> DataFrame:
+    """Carriers, share concentration and leading carrier per route and quarter."""
+    return A.route_competition(core.cleaned_fares(spark, root), core.baselines_exact(spark, root))

@@ -52,6 +52,7 @@ DEPENDS = {
     "carrier_share_shift": ["stage_fares"],
     "booking_curve": ["stage_snapshots"],
     "fare_histogram": ["stage_fares"],
+    "route_competition": ["stage_fares", "route_baselines_exact"],
     "price_drop_events_stream": ["price_drop_events"],
 }
 

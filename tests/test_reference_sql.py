@@ -63,6 +63,7 @@ JOBS = {
     "archive_header_drift": ingest.archive_header_drift,
     "booking_curve": analysis.booking_curve,
     "fare_histogram": analysis.fare_histogram,
+    "route_competition": analysis.route_competition,
 }
 
 
