@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding by merge replay over many words at once.
 
 A text is cut by the vocabulary's split pattern, and each distinct piece is encoded once
-a task. New pieces of a batch are encoded together: an inverted index leads from each
+a worker. New pieces of a batch are encoded together: an inverted index leads from each
 token pair's rank to the positions that hold the pair, the lowest rank is replayed over all of
 them, and only the neighbours of a merged pair are looked at again.
 
@@ -21,14 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from farelens.llm.storage import texts_of
+from farelens.llm.storage import slices, texts_of
 
 #: The split pattern that goes with the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The characters that the pattern's \s stands for.
 SPACES = "\t-\r \x85\xa0  -     　"
-#: Chunks and pieces remembered by a task; beyond that it forgets them all and starts again.
-REMEMBERED = 700_000
+#: Chunks and pieces remembered by a Python worker; beyond that it forgets them all and starts again.
+REMEMBERED = 500_000
 #: The rank of a pair that doesn't join; the marks between words and in place of merged tokens.
 NONE, GAP, GONE = np.int32(2**31 - 1), np.int32(-1), np.int32(-2)
 
@@ -154,15 +154,18 @@ def merge_words(words: list[bytes], ranks: dict[bytes, int], merges: Merges) ->
 
 
 class ByteBpe:
-    """Encoder and decoder for one table of ranks."""
+    """Encoder and decoder for one table of ranks.
 
-    def __init__(self, ranks: dict[bytes, int], merges: Merges) -> None:
+    A broadcast codec stays with its Python worker, and so do the pieces that it knows.
+    """
+
+    def __init__(self, ranks: dict[bytes, int], merges: Merges | None = None) -> None:
         import re
 
         import regex
 
         self.ranks = ranks
-        self.merges = merges
+        self.merges = merges or Merges(ranks)
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         self.split = regex.compile(SPLIT)
         # No piece crosses the end of a run of other characters, so such chunks can be cut apart first.
@@ -170,6 +173,9 @@ class ByteBpe:
         self.known: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
+    def __reduce__(self) -> tuple:
+        return ByteBpe, (self.ranks, self.merges)
+
     def _learn(self, chunks: list[str]) -> None:
         cut = [self.split.findall(chunk) for chunk in chunks]
         pieces = self.pieces
@@ -206,33 +212,18 @@ class ByteBpe:
         return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-def _slices(texts: list, most: int = 12_000_000) -> Iterator[list]:
-    """Runs of values of about ``most`` characters or bytes together, at least one value each."""
-    run, size = [], 0
-    for text in texts:
-        run.append(text)
-        size += len(text)
-        if size >= most:
-            yield run
-            run, size = [], 0
-    if run:
-        yield run
-
-
 def _with_column(df: DataFrame, source: str, target: str, path: str, encode: bool) -> DataFrame:
-    ranks = read_ranks(path)
-    vocabulary = df.sparkSession.sparkContext.broadcast((ranks, Merges(ranks)))
+    codec = df.sparkSession.sparkContext.broadcast(ByteBpe(read_ranks(path)))
     if target in df.columns:
         raise ValueError(f"the table already has a column {target}")
     at = df.columns.index(source)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = ByteBpe(*vocabulary.value)
         for batch in batches:
             if encode:
-                values = [x for part in _slices(texts_of(batch.column(at))) for x in codec.encode_all(part)]
+                values = [x for part in slices(texts_of(batch.column(at))) for x in codec.value.encode_all(part)]
             else:
-                values = [codec.decode(x or b"") for x in batch.column(at).to_pylist()]
+                values = [codec.value.decode(x or b"") for x in batch.column(at).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(values, pa.binary())], names=[*batch.schema.names, target]
             )

@@ -7,8 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelens.llm import byte_bpe, mixing, simhash, token_files
-from farelens.llm.storage import tokenizer_file
+from farelens.llm import byte_bpe, cover_tree, lattice_lm, mixing, secret_tagger, simhash, token_files, toxicity, vector_dedup
+from farelens.llm.storage import remainder, tokenizer_file
 from farelens.session import shared_root
 from farelens.sources.tables import read_table
 
@@ -44,3 +44,35 @@ def document_mix(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "size", "source_size", "target",
         (F.size("moments") * F.col("size")).alias("taken"), F.try_element_at("moments", F.lit(1)).alias("first_read_at"),
     )
+
+
+def embedding_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    return vector_dedup.near_duplicate_vectors(read_table(spark, root, "embeddings"), threshold=0.9)
+
+
+def embedding_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The five embeddings that score highest with every fiftieth one."""
+    return cover_tree.top_matches(read_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document, learnt from two thirds of the labels."""
+    docs = read_table(spark, root, "documents")
+    held_out = remainder("doc_id", 3) == 1
+    model = toxicity.fit(docs, read_table(spark, root, "labels").where(~held_out))
+    return toxicity.score_texts(docs, model, ["doc_id"]).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "passages"
+    )
+
+
+def document_lm_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document under models of nine tenths of them."""
+    docs = read_table(spark, root, "documents").withColumn("held_out", remainder("doc_id", 10) == 0)
+    return lattice_lm.score_documents(docs, tokenizer_file("piece_bpe_32k.model"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document, by pattern and by tagging."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return secret_tagger.digest(secret_tagger.find_secrets(docs, secret_tagger.fit(docs)))

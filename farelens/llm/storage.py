@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -40,3 +41,21 @@ def remainder(column: str, modulus: int) -> Column:
 def texts_of(column: pa.ChunkedArray | pa.Array) -> list[str]:
     """A text column as a list, null as the empty text."""
     return [t or "" for t in column.to_pylist()]
+
+
+def slices(texts: list, most: int = 5_000_000) -> Iterator[list]:
+    """Runs of values of about ``most`` characters or bytes together, at least one value each."""
+    run, size = [], 0
+    for text in texts:
+        run.append(text)
+        size += len(text)
+        if size >= most:
+            yield run
+            run, size = [], 0
+    if run:
+        yield run
+
+
+def fixed_sample(ids: DataFrame, most: int) -> DataFrame:
+    """``most`` rows at most, the same ones in every run: those whose first column hashes lowest."""
+    return ids.orderBy(F.xxhash64(ids.columns[0]), *ids.columns).limit(most)

@@ -24,11 +24,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelens.llm.storage import texts_of
+from farelens.llm.storage import slices, texts_of
 
 BLOCK_TOKENS = 2_000_000
-#: Words remembered by a task; beyond that it forgets them all and starts again.
-REMEMBERED_WORDS = 1_000_000
+#: Words remembered by a Python worker; beyond that it forgets them all and starts again.
+REMEMBERED_WORDS = 1_200_000
 
 BLOCK_SCHEMA = (
     "part int, block int, first_token long, n_tokens long, doc_ids array<long>, "
@@ -68,10 +68,12 @@ class WordTokenizer:
     """Encodes texts with a tokenizer that drops case and white space, each distinct word once.
 
     Such a tokenizer never lets a token cross a space, so a text's ids are those of its
-    words in order.
+    words in order. A broadcast tokenizer stays with its Python worker, and so do the words
+    that it knows.
     """
 
     def __init__(self, definition: str) -> None:
+        self.definition = definition
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -82,6 +84,9 @@ class WordTokenizer:
         if a + b + stop != both:
             raise ValueError("the tokenizer keeps case or white space; its words can't be encoded apart")
 
+    def __reduce__(self) -> tuple:
+        return WordTokenizer, (self.definition,)
+
     def _encode(self, texts: list[str]) -> list:
         return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
 
@@ -90,8 +95,13 @@ class WordTokenizer:
         cut = [(w[:-1], w[-1:]) if w[-1:] in (b".", b",") and w[:-1].decode().isalpha() else (w,) for w in words]
         known = self.known
         new = list({part for parts in cut for part in parts if part not in known})
-        for part, encoded in zip(new, self._encode([x.decode() for x in new]), strict=True):
-            known[part] = np.array(encoded.ids, "<u4").tobytes()
+        # Nothing but the merges is left to do for plain letters.
+        merge = self.tokenizer.model.tokenize
+        plain = [part.isascii() and part.isalpha() for part in new]
+        others = iter(self._encode([part.decode() for part, letters in zip(new, plain, strict=True) if not letters]))
+        for part, letters in zip(new, plain, strict=True):
+            ids = [token.id for token in merge(part.decode())] if letters else next(others).ids
+            known[part] = np.array(ids, "<u4").tobytes()
         known.update((w, known[parts[0]] + known[parts[1]]) for w, parts in zip(words, cut, strict=True) if len(parts) > 1)
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
@@ -133,18 +143,18 @@ def write_token_files(
 ) -> None:
     """Tokenise every whole text, append ``end_id`` and write the ids to ``path`` in order of id."""
     with open(tokenizer_path, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+        tokenizer = docs.sparkSession.sparkContext.broadcast(WordTokenizer(file.read()))
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         part = TaskContext.get().partitionId()
-        tokenizer = WordTokenizer(definition.value)
         number = first = size = 0
         doc_ids, ids = [], []
         for batch in batches:
-            encoded = tokenizer.encode_all(texts_of(batch.column(1)))
+            texts = slices(texts_of(batch.column(1)))
+            encoded = [ids for run in texts for ids in tokenizer.value.encode_all(run)]
             for key, value in zip(batch.column(0).to_pylist(), encoded, strict=True):
                 doc_ids.append(key)
                 ids.append(value + end)
