@@ -21,14 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from farelens.llm.storage import slices, texts_of
+from farelens.llm.storage import sliced
 
 #: The split pattern that goes with the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The characters that the pattern's \s stands for.
 SPACES = "\t-\r \x85\xa0  -     　"
 #: Chunks and pieces remembered by a Python worker; beyond that it forgets them all and starts again.
-REMEMBERED = 500_000
+REMEMBERED = 400_000
+#: Characters of text whose new pieces are merged together; more of them cost less each.
+MERGED_TOGETHER = 10_000_000
 #: The rank of a pair that doesn't join; the marks between words and in place of merged tokens.
 NONE, GAP, GONE = np.int32(2**31 - 1), np.int32(-1), np.int32(-2)
 
@@ -212,33 +214,42 @@ class ByteBpe:
         return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-def _with_column(df: DataFrame, source: str, target: str, path: str, encode: bool) -> DataFrame:
+def _with_columns(df: DataFrame, source: str, added: list[str], path: str, compute, keep: bool = True) -> DataFrame:
+    """``df`` with binary columns that ``compute(codec, values)`` makes from the column ``source``."""
+    if taken := set(added).intersection(df.columns):
+        raise ValueError(f"the table already has {', '.join(taken)}")
     codec = df.sparkSession.sparkContext.broadcast(ByteBpe(read_ranks(path)))
-    if target in df.columns:
-        raise ValueError(f"the table already has a column {target}")
     at = df.columns.index(source)
+    kept = [i for i in range(len(df.columns)) if keep or i != at]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if encode:
-                values = [x for part in slices(texts_of(batch.column(at))) for x in codec.value.encode_all(part)]
-            else:
-                values = [codec.value.decode(x or b"") for x in batch.column(at).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(values, pa.binary())], names=[*batch.schema.names, target]
-            )
+        for rows, values in sliced(batches, at, MERGED_TOGETHER):
+            made = [pa.array(column, pa.binary()) for column in compute(codec.value, values)]
+            names = [*(rows.schema.names[i] for i in kept), *added]
+            yield pa.RecordBatch.from_arrays([*(rows.column(i) for i in kept), *made], names=names)
 
-    return df.mapInArrow(run, StructType([*df.schema.fields, StructField(target, BinaryType())]))
+    fields = [df.schema.fields[i] for i in kept]
+    return df.mapInArrow(run, StructType([*fields, *(StructField(name, BinaryType()) for name in added)]))
 
 
 def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """``docs`` with the ids of each whole text, as little-endian unsigned 32-bit integers."""
-    return _with_column(docs, text, ids, ranks_path, encode=True)
+    return _with_columns(docs, text, [ids], ranks_path, lambda codec, texts: [codec.encode_all(texts)])
 
 
 def decode_ids(docs: DataFrame, ranks_path: str, ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
     """``docs`` with the bytes that each row's ids stand for."""
-    return _with_column(docs, ids, decoded, ranks_path, encode=False)
+    return _with_columns(docs, ids, [decoded], ranks_path, lambda codec, rows: [list(map(codec.decode, rows))])
+
+
+def encode_and_decode(docs: DataFrame, ranks_path: str, text: str = "text", keep_text: bool = True) -> DataFrame:
+    """``docs`` with ``token_ids`` and what they decode to, ``decoded``, in one pass over the texts."""
+
+    def both(codec: ByteBpe, texts: list[str]) -> list[list[bytes]]:
+        ids = codec.encode_all(texts)
+        return [ids, list(map(codec.decode, ids))]
+
+    return _with_columns(docs, text, ["token_ids", "decoded"], ranks_path, both, keep_text)
 
 
 def digest(encoded: DataFrame) -> DataFrame:

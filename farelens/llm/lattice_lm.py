@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelens.llm.storage import materialise, slices, texts_of
+from farelens.llm.storage import materialise, sliced, texts_of
 
 FREQUENT = 300_000
 #: Added to every piece's count, so that none is impossible.
@@ -68,7 +68,7 @@ def word_counts(docs: DataFrame, groups: list) -> DataFrame:
         for batch in batches:
             for text, kind in zip(texts_of(batch.column(0)), batch.column(1).to_pylist(), strict=True):
                 counts[place.get(kind, len(groups))].update(words_of(text))
-                if sum(map(len, counts)) > 500_000:
+                if sum(map(len, counts)) > 300_000:
                     yield from tables()
         yield from tables()
 
@@ -202,7 +202,7 @@ class DocumentScorer:
 
     def piece_scores(self, words: set[bytes]) -> dict[bytes, float]:
         self.lattice = self.lattice or Lattice(self.pieces)
-        if len(self.known) + len(words) > 800_000:
+        if len(self.known) + len(words) > 300_000:
             self.known.clear()
         new = [w for w in words if w not in self.known]
         self.known.update(zip(new, self.lattice.words(new).tolist(), strict=True))
@@ -269,21 +269,17 @@ def score_documents(docs: DataFrame, model_path: str, group: str = "lang") -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
         rare_type = pa.list_(pa.struct([("word", pa.string()), ("pieces", pa.float64())]))
-        for batch in batches:
-            done = 0
-            for part in slices(texts_of(batch.column(1))):
-                n_tokens, n_known, base, score, rare = zip(*scorer.value.score_all(part), strict=True)
-                own = batch.slice(done, len(part))
-                done += len(part)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(range(row, row + len(part)), pa.int64()), own.column(0), own.column(2),
-                        pa.array(n_tokens, pa.int64()), pa.array(n_known, pa.int64()), pa.array(base, pa.float64()),
-                        pa.array(score, pa.float64()), pa.array(rare, rare_type),
-                    ],
-                    names=["row", "doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "rare"],
-                )
-                row += len(part)
+        for own, texts in sliced(batches, 1):
+            n_tokens, n_known, base, score, rare = zip(*scorer.value.score_all(texts), strict=True)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(range(row, row + len(texts)), pa.int64()), own.column(0), own.column(2),
+                    pa.array(n_tokens, pa.int64()), pa.array(n_known, pa.int64()), pa.array(base, pa.float64()),
+                    pa.array(score, pa.float64()), pa.array(rare, rare_type),
+                ],
+                names=["row", "doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "rare"],
+            )
+            row += len(texts)
 
     scored = materialise(docs.mapInArrow(run, SCORED), "scores")
     looked_up = scored.select("row", F.inline("rare")).join(words.select("word", "n"), "word", "left")

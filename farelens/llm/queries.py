@@ -27,8 +27,7 @@ def document_byte_bpe(spark: SparkSession, root: str) -> DataFrame:
     """Encode all documents, decode the ids, and give digests of both."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    encoded = byte_bpe.encode_texts(docs, ranks).drop("text")
-    return byte_bpe.digest(byte_bpe.decode_ids(encoded, ranks))
+    return byte_bpe.digest(byte_bpe.encode_and_decode(docs, ranks, keep_text=False))
 
 
 def document_simhash_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -43,7 +43,7 @@ def texts_of(column: pa.ChunkedArray | pa.Array) -> list[str]:
     return [t or "" for t in column.to_pylist()]
 
 
-def slices(texts: list, most: int = 5_000_000) -> Iterator[list]:
+def slices(texts: list, most: int = 3_000_000) -> Iterator[list]:
     """Runs of values of about ``most`` characters or bytes together, at least one value each."""
     run, size = [], 0
     for text in texts:
@@ -59,3 +59,15 @@ def slices(texts: list, most: int = 5_000_000) -> Iterator[list]:
 def fixed_sample(ids: DataFrame, most: int) -> DataFrame:
     """``most`` rows at most, the same ones in every run: those whose first column hashes lowest."""
     return ids.orderBy(F.xxhash64(ids.columns[0]), *ids.columns).limit(most)
+
+
+def sliced(
+    batches: Iterator[pa.RecordBatch], column: int, most: int = 3_000_000
+) -> Iterator[tuple[pa.RecordBatch, list]]:
+    """Short runs of rows with the values of one column, null as empty, to bound a task's memory."""
+    for batch in batches:
+        start = 0
+        empty = b"" if pa.types.is_binary(batch.column(column).type) else ""
+        for values in slices([value or empty for value in batch.column(column).to_pylist()], most):
+            yield batch.slice(start, len(values)), values
+            start += len(values)

@@ -24,11 +24,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelens.llm.storage import slices, texts_of
+from farelens.llm.storage import sliced
 
 BLOCK_TOKENS = 2_000_000
 #: Words remembered by a Python worker; beyond that it forgets them all and starts again.
-REMEMBERED_WORDS = 1_200_000
+REMEMBERED_WORDS = 600_000
 
 BLOCK_SCHEMA = (
     "part int, block int, first_token long, n_tokens long, doc_ids array<long>, "
@@ -152,10 +152,8 @@ def write_token_files(
         part = TaskContext.get().partitionId()
         number = first = size = 0
         doc_ids, ids = [], []
-        for batch in batches:
-            texts = slices(texts_of(batch.column(1)))
-            encoded = [ids for run in texts for ids in tokenizer.value.encode_all(run)]
-            for key, value in zip(batch.column(0).to_pylist(), encoded, strict=True):
+        for rows, texts in sliced(batches, 1):
+            for key, value in zip(rows.column(0).to_pylist(), tokenizer.value.encode_all(texts), strict=True):
                 doc_ids.append(key)
                 ids.append(value + end)
                 size += len(ids[-1]) // 4

@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelens.llm.storage import fixed_sample, texts_of
+from farelens.llm.storage import fixed_sample, sliced, texts_of
 
 SAMPLE = 20_000
 #: Letters of a word that make a token.
@@ -91,7 +91,7 @@ class ToxicityModel:
 
     def token_scores(self, words: list[str]) -> np.ndarray:
         known = self.known
-        if len(known) > 1_000_000:
+        if len(known) > 300_000:
             known.clear()
         for word in set(words).difference(known):
             known[word] = self.log_odds.get(token(word), 0.0) - COST
@@ -117,9 +117,8 @@ def _labelled_words(rows: DataFrame, read, schema: str) -> DataFrame:
     """Apply ``read(words, toxic)``, which yields rows, to every labelled text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = read([t.split() for t in texts_of(batch.column(0))], batch.column(1).to_pylist())
-            yield pa.RecordBatch.from_pydict(found)
+        for marked, texts in sliced(batches, 0):
+            yield pa.RecordBatch.from_pydict(read([t.split() for t in texts], marked.column(1).to_pylist()))
 
     return rows.select("text", "toxic").mapInArrow(run, schema)
 
