@@ -45,7 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text, checked by decoding them."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    encoded = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, ranks), ranks)
+    encoded = byte_bpe.encode_and_decode(docs, ranks)
     same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return encoded.select("doc_id", "source", "token_ids", same.alias("decodes_to_text"))
 
