@@ -110,6 +110,8 @@ class ToxicityModel:
         return [x for x in self.surprises(words) if x[0] >= -math.log(EXPECTED)]
 
     def score(self, evidence: float) -> float:
+        if self.intercept == -math.inf:
+            return 0.0
         return 1 / (1 + math.exp(min(700.0, -self.intercept - self.slope * math.log1p(evidence))))
 
 
