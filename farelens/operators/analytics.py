@@ -311,15 +311,14 @@ def carrier_share_shift(fares: DataFrame) -> DataFrame:
     )
 
 
-def booking_curve(snapshots: DataFrame, max_days: int = 120) -> DataFrame:
-    """Quoted price per route by reported lead time, 0 to ``max_days`` days out.
+def booking_curve(snapshots: DataFrame) -> DataFrame:
+    """Quoted price per route by reported lead time, from the day of departure on.
 
     ``median_price_usd`` is the price at rank ceil(n/2); ``mean_price_usd`` the
     plain mean as a double. This is the curve the booking-window factor of the
     expected fare approximates.
     """
-    days = F.col("days_to_departure")
-    rows = snapshots.where(days.isNotNull() & (days >= 0) & (days <= max_days))
+    rows = snapshots.where(F.col("days_to_departure") >= 0)
     keys = [*ROUTE, "days_to_departure"]
     stats = rank_quantiles(
         rows,

@@ -67,7 +67,6 @@ def rank_quantiles(
     count_name: str = "n",
     partials: Iterable[tuple[str, str, str]] = (),
     weight_col: str | None = None,
-    value_buckets: int | None = None,
 ) -> DataFrame:
     """Exact rank quantiles of ``value_col`` per group.
 
@@ -83,17 +82,10 @@ def rank_quantiles(
     aggregates, which are then only merged.
 
     The ordered pass holds one group's distinct values in one task: bounded by
-    the value domain (cents, for money), not by the record count. When a group
-    may hold very many distinct values, ``value_buckets`` splits each group's
-    values into that many sketch-derived ranges and orders only the ranges that
-    contain a wanted rank; it costs several more stages on small data.
+    the value domain (cents, for money), not by the record count.
 
     Null group values form their own group; rows with a null value are skipped.
     """
-    if value_buckets:
-        return _rank_quantiles_bucketed(
-            df, group_cols, value_col, quantiles, count_name, partials, weight_col, value_buckets
-        )
     probs = {k: Decimal(str(v)) for k, v in quantiles.items()}
     partials = list(partials)
     g = list(group_cols)
@@ -127,98 +119,6 @@ def rank_quantiles(
     )
 
 
-def _rank_quantiles_bucketed(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    value_col: str,
-    quantiles: dict[str, str | float],
-    count_name: str,
-    partials: Iterable[tuple[str, str, str]],
-    weight_col: str | None,
-    buckets: int,
-) -> DataFrame:
-    """``rank_quantiles`` with each group's ordered pass split over value ranges.
-
-    Range bounds come from a sketch over the group's distinct values, so ranges
-    hold similar numbers of them. Counts per range give each range's offset;
-    only ranges holding a wanted rank are ordered, each in its own task.
-    """
-    probs = {k: Decimal(str(v)) for k, v in quantiles.items()}
-    partials = list(partials)
-    g = list(group_cols)
-    counted = (
-        df.where(F.col(value_col).isNotNull())
-        .groupBy(F.struct(*g).alias("_gk"), F.col(value_col).alias("_v"))
-        .agg(
-            (F.sum(weight_col) if weight_col else F.count(F.lit(1))).alias("_n"),
-            *[
-                (_MERGE if weight_col else _PARTIAL)[fn](F.col(src)).alias(out)
-                for out, fn, src in partials
-            ],
-        )
-    )
-    cuts = [i / buckets for i in range(1, buckets)]
-    groups = counted.groupBy("_gk").agg(
-        F.percentile_approx("_v", cuts, 10_000).alias("_b"),
-        F.sum("_n").alias("_total"),
-        *[_MERGE[fn](F.col(out)).alias(out) for out, fn, _ in partials],
-    )
-    tagged = (
-        counted.join(groups.select("_gk", "_b"), "_gk")
-        .withColumn("_bucket", F.size(F.filter("_b", lambda x: x < F.col("_v"))))
-        .drop("_b")
-    )
-    offsets = (
-        tagged.groupBy("_gk", "_bucket")
-        .agg(F.sum("_n").alias("_bn"))
-        .withColumn(
-            "_before",
-            F.coalesce(
-                F.sum("_bn").over(
-                    Window.partitionBy("_gk")
-                    .orderBy("_bucket")
-                    .rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                F.lit(0),
-            ),
-        )
-        .join(groups.select("_gk", "_total"), "_gk")
-    )
-    wanted = F.explode(
-        F.array(
-            *[
-                F.struct(F.lit(name).alias("q"), F.ceil(F.col("_total") * F.lit(p)).alias("t"))
-                for name, p in probs.items()
-            ]
-        )
-    )
-    targets = (
-        offsets.select("_gk", "_bucket", "_before", "_bn", wanted.alias("_x"))
-        .where(
-            (F.col("_before") < F.col("_x.t")) & (F.col("_x.t") <= F.col("_before") + F.col("_bn"))
-        )
-        .select(
-            "_gk", "_bucket", F.col("_x.q").alias("_q"), (F.col("_x.t") - F.col("_before")).alias("_r")
-        )
-    )
-    within = Window.partitionBy("_gk", "_bucket").orderBy("_v")
-    ordered = tagged.join(
-        targets.select("_gk", "_bucket").distinct(), ["_gk", "_bucket"], "left_semi"
-    ).withColumn("_upto", F.sum("_n").over(within.rowsBetween(Window.unboundedPreceding, 0)))
-    picked = (
-        ordered.join(targets, ["_gk", "_bucket"])
-        .where(F.col("_upto") >= F.col("_r"))
-        .groupBy("_gk")
-        .agg(*[F.min(F.when(F.col("_q") == name, F.col("_v"))).alias(name) for name in probs])
-    )
-    return groups.join(picked, "_gk").select(
-        *[F.col(f"_gk.{c}").alias(c) for c in g],
-        *list(probs),
-        F.col("_total").cast("long").alias(count_name),
-        *[F.col(out) for out, _, _ in partials],
-    )
-
-
 def approx_quantiles(
     df: DataFrame,
     group_cols: Sequence[str],

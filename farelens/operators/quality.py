@@ -146,7 +146,7 @@ def source_freshness(
     """One row per source: newest stamp, its age at ``as_of`` in whole seconds, and staleness.
 
     ``sources`` maps a name to (DataFrame, stamp column); ``max_ages`` gives the
-    limit in seconds. An empty source is stale.
+    limit in seconds, which the exact age must exceed. An empty source is stale.
     """
     parts = []
     for name, (df, col) in sources.items():
@@ -158,9 +158,7 @@ def source_freshness(
                 F.lit(name).alias("source"),
                 "newest",
                 F.floor(age).cast("long").alias("age_seconds"),
-            ).withColumn(
-                "stale",
-                F.coalesce(F.col("age_seconds") > F.lit(int(max_ages[name])), F.lit(True)),
+                F.coalesce(age > F.lit(int(max_ages[name])), F.lit(True)).alias("stale"),
             )
         )
     out = parts[0]

@@ -305,9 +305,9 @@ def carrier_share_shift(spark: SparkSession, root: str) -> DataFrame:
     return A.carrier_share_shift(core.cleaned_fares(spark, root))
 
 
-def booking_curve(spark: SparkSession, root: str, max_days: int = 120) -> DataFrame:
+def booking_curve(spark: SparkSession, root: str) -> DataFrame:
     """Mean and median quoted price per route by days to departure."""
-    return A.booking_curve(core.staged_snapshots(spark, root), max_days)
+    return A.booking_curve(core.staged_snapshots(spark, root))
 
 
 def fare_histogram(spark: SparkSession, root: str, band_usd: int = 50) -> DataFrame:

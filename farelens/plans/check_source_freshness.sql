@@ -6,5 +6,5 @@ WITH n AS (
 )
 SELECT source, newest,
        CAST(floor((epoch_us(TIMESTAMPTZ '2026-10-01 00:00:00+00') - epoch_us(newest)) / 1000000) AS BIGINT) AS age_seconds,
-       coalesce(floor((epoch_us(TIMESTAMPTZ '2026-10-01 00:00:00+00') - epoch_us(newest)) / 1000000) > lim, true) AS stale
+       coalesce(epoch_us(TIMESTAMPTZ '2026-10-01 00:00:00+00') - epoch_us(newest) > CAST(lim AS BIGINT) * 1000000, true) AS stale
 FROM n

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from typing import Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -88,17 +89,16 @@ def load_archives(
     else:
         FT.append_fares(rows, table_path)
     log.info("loaded %s fare rows into %s", written_rows.get["rows"], table_path)
-    stamped = report.withColumn("loaded_at", F.lit(as_of).cast("timestamp"))
+    run_id = uuid.uuid4().hex
+    stamped = report.withColumns({"loaded_at": F.lit(as_of).cast("timestamp"), "run_id": F.lit(run_id)})
     stamped.write.mode("append").parquet(report_path)
-    written = spark.read.parquet(report_path).where(
-        F.col("loaded_at") == F.lit(as_of).cast("timestamp")
-    )
+    written = spark.read.parquet(report_path).where(F.col("run_id") == run_id)
     if fail_on_error:
         failed = written.where(F.col("error").isNotNull()).select("archive", "error").collect()
         if failed:
             listing = "; ".join(f"{r['archive']}: {r['error']}" for r in failed)
             raise FareLoadError(f"{len(failed)} archive(s) failed to load: {listing}")
-    return written.drop("loaded_at")
+    return written.drop("loaded_at", "run_id")
 
 
 LEDGER_SCHEMA = "archive string, run_id string, loaded_at timestamp"
@@ -128,8 +128,6 @@ def load_new_archives(
     no archive contributes rows twice. Failed archives stay out of the ledger
     and are reported again by every later run until they load.
     """
-    import uuid
-
     run_id = run_id or uuid.uuid4().hex
     pending = lines.join(loaded_archives(spark, ledger_path).select("archive"), "archive", "left_anti")
     rows, report = AR.archive_fares(pending, run_at)

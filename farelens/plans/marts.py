@@ -74,6 +74,9 @@ def run_deal_marts(
             "mart_deal_scores": scores,
         }
     )
+    checks_path = f"{warehouse}/raw_analytics/check_results"
+    checks.write.mode("overwrite").parquet(checks_path)
+    checks = spark.read.schema(checks.schema).parquet(checks_path)
     if strict:
         failed = checks.where(~F.col("passed")).collect()
         if failed:

@@ -41,7 +41,7 @@ def append_price_drop_events(spark: SparkSession, root: str, events_path: str) -
     shared_root(spark)
     fresh = events.checkpoint(eager=True)
     added = fresh.count()
-    if added:
+    if added or not path_exists(spark, events_path):
         fresh.write.mode("append").parquet(events_path)
     return added
 

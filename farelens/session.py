@@ -49,7 +49,7 @@ def build_session(
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     explicit = shuffle_partitions or "spark.sql.shuffle.partitions" in (extra_conf or {})
-    if not explicit and not spark.sparkContext.master.startswith("local"):
+    if not explicit:
         # Several shuffle partitions per core: large shuffles stay within executor
         # memory, and adaptive execution coalesces the small ones after each stage.
         cores = spark.sparkContext.defaultParallelism

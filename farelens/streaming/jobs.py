@@ -30,14 +30,8 @@ PENDING_SCHEMA = EVENT_SCHEMA + ", _id_latest timestamp"
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows under its batch id, replacing only that batch's output."""
-    (
-        df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COLUMN)
-        .parquet(path)
-    )
+    """Write one micro-batch's rows to a folder of its own, replacing what a replayed batch left there."""
+    df.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
 
 
 def _earlier_batches(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame | None:
@@ -113,18 +107,25 @@ def start_price_drop_events_stream(
     scored = S.deal_scores(ST.stage_snapshots(snapshots), baselines, threshold)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            _emit(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _emit(batch: DataFrame, batch_id: int) -> None:
         prev_progress = _batch_rows(spark, progress_path, batch_id - 1, "seen_max timestamp")
         horizon = prev_progress.agg(F.max("seen_max")).first()[0] if prev_progress is not None else None
         fresh = batch.where(F.col("is_deal")).select(*EV.EVENT_COLUMNS)
         if horizon is not None:
             fresh = fresh.where(F.col("polled_at") >= F.lit(horizon) - F.expr(f"INTERVAL {delay}"))
-        emitted = _earlier_batches(spark, events_path, batch_id, EVENT_SCHEMA)
-        if emitted is not None:
-            fresh = fresh.join(emitted.select("snapshot_id"), "snapshot_id", "left_anti")
         pool = fresh.withColumn("_id_latest", F.col("polled_at"))
         pending = _batch_rows(spark, pending_path, batch_id - 1, PENDING_SCHEMA)
         if pending is not None:
             pool = pool.unionByName(pending)
+        emitted = _earlier_batches(spark, events_path, batch_id, EVENT_SCHEMA)
+        if emitted is not None:
+            pool = pool.join(emitted.select("snapshot_id"), "snapshot_id", "left_anti")
         latest = pool.groupBy("snapshot_id").agg(F.max("_id_latest").alias("_id_latest"))
         best = EV.price_drop_events(pool.withColumn("is_deal", F.lit(True))).join(latest, "snapshot_id")
         newest = batch.agg(F.max("polled_at")).first()[0]
@@ -168,7 +169,7 @@ def flush_price_drop_events(spark: SparkSession, events_path: str) -> None:
     shared_root(spark)
     merged = merged.checkpoint(eager=True)
     _write_batch(merged, events_path, last)
-    _write_batch(waiting.where(F.lit(False)), pending_path, last)
+    _write_batch(spark.createDataFrame([], PENDING_SCHEMA), pending_path, last)
 
 
 def start_deal_alerts(

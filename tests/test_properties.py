@@ -33,10 +33,10 @@ groups = st.lists(
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=groups, p=st.sampled_from([0.1, 0.25, 0.5, 0.75, 0.9, 1.0]), buckets=st.sampled_from([None, 4]))
-def test_rank_quantiles_match_brute_force(spark, rows, p, buckets):
+@given(rows=groups, p=st.sampled_from([0.1, 0.25, 0.5, 0.75, 0.9, 1.0]))
+def test_rank_quantiles_match_brute_force(spark, rows, p):
     df = spark.createDataFrame(rows, "g string, v long")
-    out = G.rank_quantiles(df, ["g"], "v", {"q": p}, value_buckets=buckets)
+    out = G.rank_quantiles(df, ["g"], "v", {"q": p})
     got = {r.g: (r.q, r.n) for r in out.collect()}
     by = {}
     for g, v in rows:
@@ -44,23 +44,6 @@ def test_rank_quantiles_match_brute_force(spark, rows, p, buckets):
     assert got == {g: (brute_quantile(vs, p), len(vs)) for g, vs in by.items()}
 
 
-def test_bucketed_quantiles_equal_plain_on_real_fares(spark, data_dir):
-    import os
-
-    from farelens.plans import core
-
-    fares = core.cleaned_fares(spark, os.path.join(data_dir, "odd")).withColumnRenamed("quarter", "q")
-    keys = ["route_origin", "route_dest", "q"]
-    plain = B.fare_quartiles(fares.withColumnRenamed("q", "quarter_bucket"), [*keys[:2], "quarter_bucket"])
-    split = G.rank_quantiles(
-        fares, keys, "fare_usd", B.QUARTILES, "sample_size",
-        partials=[("total_passengers", "sum", "passengers")], value_buckets=16,
-    )
-    a = sorted((tuple(r) for r in plain.select(*keys[:2], "quarter_bucket", *B.QUARTILES, "sample_size").collect()), key=repr)
-    b = sorted((tuple(r) for r in split.select(*keys, *B.QUARTILES, "sample_size").collect()), key=repr)
-    assert a == b
-
-
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=st.lists(
     st.tuples(st.sampled_from(["a", None]), st.integers(0, 5), st.one_of(st.none(), st.integers(0, 3))),

@@ -155,3 +155,34 @@ def test_events_wait_for_all_rows_of_an_id(spark, scratch):
     J.flush_price_drop_events(spark, f"{scratch}/events")
     got = {r.snapshot_id: r.price_usd for r in J.read_batched(spark, f"{scratch}/events", J.EVENT_SCHEMA, EV.EVENT_COLUMNS).collect()}
     assert got == {"X": Decimal("150"), "Y": Decimal("160"), "Z": Decimal("160")}
+
+
+def test_events_never_repeat_after_a_flush(spark, scratch):
+    import datetime as dt
+    from decimal import Decimal
+
+    t0 = dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc)
+    base = spark.createDataFrame(
+        [("b", "AAA", "BBB", 2, Decimal(150), Decimal(200), Decimal(250), 500, 900, 2024, 2025)], ROUTE_BASELINES
+    )
+    inbox = f"{scratch}/inbox"
+    os.makedirs(inbox)
+    # Quotes made up for the test.
+    for i, sid in enumerate(["X", "Y", "Z"]):
+        row = (sid, t0 + dt.timedelta(days=10 * i), "AAA", "BBB", "AA", "economy", 150.0, 5, dt.date(2026, 5, 1), 30)
+        spark.createDataFrame([row], PRICE_SNAPSHOTS).coalesce(1).write.parquet(f"{scratch}/b{i}")
+        src = [f for f in os.listdir(f"{scratch}/b{i}") if f.endswith(".parquet")][0]
+        os.link(f"{scratch}/b{i}/{src}", f"{inbox}/part-{i:03d}.parquet")
+        stream = table_stream(spark, inbox, PRICE_SNAPSHOTS, max_files_per_trigger=1)
+        J.start_price_drop_events_stream(stream, base, f"{scratch}/events", f"{scratch}/ck").awaitTermination()
+        J.flush_price_drop_events(spark, f"{scratch}/events")
+        got = J.read_batched(spark, f"{scratch}/events", J.EVENT_SCHEMA, ["snapshot_id"]).collect()
+        assert sorted(r.snapshot_id for r in got) == ["X", "Y", "Z"][: i + 1]
+
+
+def test_a_replayed_batch_without_rows_replaces_its_output(spark, scratch):
+    rows = spark.createDataFrame([("X",)], "snapshot_id string")
+    J._write_batch(rows, f"{scratch}/t", 0)
+    J._write_batch(rows, f"{scratch}/t", 1)
+    J._write_batch(rows.where("false"), f"{scratch}/t", 1)
+    assert J.read_batched(spark, f"{scratch}/t", "snapshot_id string", ["snapshot_id"]).count() == 1
