@@ -16,6 +16,7 @@ an id follow each other, ordered by text. An empty table gives an empty folder.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -28,7 +29,7 @@ from farelens.llm.storage import sliced
 
 BLOCK_TOKENS = 2_000_000
 #: Words remembered by a Python worker; beyond that it forgets them all and starts again.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_200_000
 
 BLOCK_SCHEMA = (
     "part int, block int, first_token long, n_tokens long, doc_ids array<long>, "
@@ -101,7 +102,7 @@ class WordTokenizer:
         others = iter(self._encode([part.decode() for part, letters in zip(new, plain, strict=True) if not letters]))
         for part, letters in zip(new, plain, strict=True):
             ids = [token.id for token in merge(part.decode())] if letters else next(others).ids
-            known[part] = np.array(ids, "<u4").tobytes()
+            known[part] = struct.pack(f"<{len(ids)}I", *ids)
         known.update((w, known[parts[0]] + known[parts[1]]) for w, parts in zip(words, cut, strict=True) if len(parts) > 1)
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
@@ -119,11 +120,11 @@ class WordTokenizer:
 
 def _block(part: int, number: int, first: int, doc_ids: list, ids: list[bytes]) -> pa.RecordBatch:
     flat = np.frombuffer(b"".join(ids), "<u4")
-    distinct, inverse, counts = np.unique(flat, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    rank = np.empty(len(order), np.uint32)
+    counts = np.bincount(flat)
+    order = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+    rank = np.zeros(len(counts), np.uint32)
     rank[order] = np.arange(len(order), dtype=np.uint32)
-    control, payload = pack(rank[inverse])
+    control, payload = pack(rank[flat])
     row = {
         "part": pa.array([part], pa.int32()),
         "block": pa.array([number], pa.int32()),
@@ -131,7 +132,7 @@ def _block(part: int, number: int, first: int, doc_ids: list, ids: list[bytes])
         "n_tokens": pa.array([len(flat)], pa.int64()),
         "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
         "doc_tokens": pa.array([[len(x) // 4 for x in ids]], pa.list_(pa.int32())),
-        "ranked_ids": pa.array([distinct[order].astype("<u4").tobytes()], pa.binary()),
+        "ranked_ids": pa.array([order.astype("<u4").tobytes()], pa.binary()),
         "control": pa.array([control], pa.binary()),
         "payload": pa.array([payload], pa.binary()),
     }
