@@ -4,8 +4,8 @@ deal_score = (median - price) / median as an exact decimal rounded half-up to ni
 places, so the inclusive threshold comparison is exact. The join is a left outer
 equi-join on route and quarter; it preserves the quote count because baselines
 hold one row per key. Adaptive execution turns it into a broadcast join once
-the materialised baselines are known to be small, and splits skewed partitions
-of the hot route otherwise.
+the materialised baselines are known to be small. Otherwise both sides are shuffled
+for the join, on one combined key, so that it can split the hot route's partition.
 """
 
 from __future__ import annotations
@@ -68,9 +68,12 @@ def deal_scores(
     quotes = snapshots.withColumn(
         "departure_quarter", F.quarter("departure_date").cast("long")
     )
-    joined = quotes.join(
-        baseline_lookup(baselines), ["route_origin", "route_dest", "departure_quarter"], "left"
-    )
+    keys = ["route_origin", "route_dest", "departure_quarter"]
+    lookup = baseline_lookup(baselines)
+    # Freshly aggregated baselines are already partitioned by these columns and would
+    # join without a shuffle, which leaves a hot route whole. The combined key needs one.
+    matching = F.struct(*[quotes[k] for k in keys]) == F.struct(*[lookup[k] for k in keys])
+    joined = quotes.join(lookup, matching, "left").drop(*[lookup[k] for k in keys])
     score = C.deal_score("baseline_median_usd", "price_usd")
     return (
         joined.withColumn("deal_score", score)

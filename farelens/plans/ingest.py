@@ -16,10 +16,12 @@ from typing import Iterable
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from farelens.session import shared_root
 from farelens.sources import archives as AR
 from farelens.sources import fare_table as FT
 from farelens.sources.tables import read_table
 from farelens.sources.paths import path_exists
+from farelens.sources.zip_archives import read_zip_archives
 
 log = logging.getLogger(__name__)
 
@@ -101,6 +103,27 @@ def load_archives(
     return written.drop("loaded_at", "run_id")
 
 
+def load_zip_folder(
+    spark: SparkSession,
+    folder: str,
+    table_path: str,
+    report_path: str,
+    as_of: dt.datetime,
+    year: int | None = None,
+    quarters: Iterable[int] | None = None,
+    fail_on_error: bool = True,
+) -> DataFrame:
+    """Load the ZIP archives of a folder into the fare table; return the load report.
+
+    Each selected archive is opened once: its lines are checkpointed to the shared
+    folder, which the parser then reads. A damaged archive fails alone; see
+    ``load_archives`` for what is written and raised.
+    """
+    shared_root(spark)
+    lines = read_zip_archives(spark, folder, year=year, quarters=quarters).checkpoint(eager=True)
+    return load_archives(spark, lines, table_path, report_path, as_of, fail_on_error=fail_on_error)
+
+
 LEDGER_SCHEMA = "archive string, run_id string, loaded_at timestamp"
 
 

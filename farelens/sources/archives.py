@@ -53,7 +53,8 @@ FARE_COLUMNS = [
 
 # Splits on commas that are outside double quotes.
 _CSV_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_ARCHIVE_PERIOD = r"_(\d{4})_q(\d+)_"
+# The period in an archive's name: `..._2024_q1_...`, or `..._2024_1.zip` at its end.
+_ARCHIVE_PERIOD = r"_(\d{4})_(?:q(?=\d+_)|(?=[1-4]\.zip$))(\d+)"
 
 
 def archive_year(archive: str | Column = "archive") -> Column:
@@ -69,7 +70,7 @@ def archive_quarter(archive: str | Column = "archive") -> Column:
 def select_archives(
     lines: DataFrame, year: int | None = None, quarters: Iterable[int] | None = None
 ) -> DataFrame:
-    """Lines of the archives whose name carries ``_{year}_q{quarter}_``; default all."""
+    """Rows of the archives whose name carries the wanted year and quarters; default all."""
     out = lines
     if year is not None:
         out = out.where(archive_year() == F.lit(int(year)))
@@ -108,7 +109,7 @@ def archive_list(lines: DataFrame) -> DataFrame:
 
 
 def csv_members(lines: DataFrame) -> DataFrame:
-    """Per archive that has one, the position of its CSV member."""
+    """Per archive that has one, the position of its CSV member; members' first lines suffice."""
     return (
         lines.where(F.lower(F.col("member")).endswith(".csv"))
         .groupBy("archive")
@@ -122,8 +123,8 @@ def archive_headers(lines: DataFrame) -> DataFrame:
     ``pos_<target>`` is the 1-based position of the first alias present, null
     when none is; ``src_<target>`` is that alias.
     """
-    members = csv_members(lines)
-    header_lines = lines.where(F.col("line_no") == 1).join(members, ["archive", "member_no"])
+    first_lines = lines.where(F.col("line_no") == 1)
+    header_lines = first_lines.join(csv_members(first_lines), ["archive", "member_no"])
     names = header_lines.select(
         "archive", "member_no", csv_fields(F.col("line")).alias("names")
     )

@@ -1,65 +1,100 @@
 """Quarterly fare archives stored as ZIP files, turned into archive text lines.
 
 Spark's file sources do not decode ZIP, and an archive cannot be split, so each
-archive is one task: the files are listed and read as binary records, and a
-grouped-map step opens each archive with the standard ZIP reader and emits its
-members' lines in bounded chunks. The result has the ``archive_lines`` layout,
-which the archive parser reads. A single binary record holds at most 2 GB,
-the limit on one archive.
+archive is read by one task: Spark lists the files, and a map step opens each
+one as a seekable stream where it runs and emits its members' lines in bounded
+chunks. Neither the archive nor a member is ever held whole, whatever its size.
+The result has the ``archive_lines`` layout, which the archive parser reads.
+
+Streams are opened by Arrow's file systems: local or mounted folders, HDFS,
+S3 and Google Cloud Storage.
 """
 
 from __future__ import annotations
 
 import io
+import re
 import zipfile
-from typing import Iterator
+import zlib
+from typing import Iterable, Iterator
+from urllib.parse import quote
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelens.schemas import ARCHIVE_LINES
+from farelens.sources.archives import select_archives
 
 CHUNK_LINES = 50_000
 _COLUMNS = ["archive", "member", "member_no", "line_no", "line"]
 
+# What the ZIP reader raises on damaged, encrypted or unknown content. Failures to
+# reach the file itself are not among them: those fail the task, which Spark retries.
+_DAMAGED = (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError, ValueError)
+
+
+def _open(path: str):
+    # Hadoop's S3 schemes name the same store that Arrow calls s3.
+    uri = re.sub(r"^s3[an]:", "s3:", re.sub(r"^file:/+", "file:///", path))
+    store, name = fs.FileSystem.from_uri(quote(uri, safe="/:@"))
+    return store.open_input_file(name)
+
+
+def _is_whole(path: str) -> bool:
+    """Whether every member decompresses and matches its checksum."""
+    try:
+        with _open(path) as stream, zipfile.ZipFile(stream) as archive:
+            return archive.testzip() is None
+    except _DAMAGED:
+        return False
+
+
+def _lines(path: str, name: str) -> Iterator[tuple]:
+    with _open(path) as stream, zipfile.ZipFile(stream) as archive:
+        members = [i for i in archive.infolist() if not i.is_dir()]
+        for member_no, info in enumerate(members, start=1):
+            with archive.open(info) as handle:
+                text = io.TextIOWrapper(handle, encoding="utf-8", errors="replace", newline="")
+                for line_no, line in enumerate(text, start=1):
+                    yield name, info.filename, member_no, line_no, line.rstrip("\r\n")
+
 
 def _archive_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            name = path.rstrip("/").rsplit("/", 1)[-1]
+        for path, name in zip(batch["path"], batch["archive"]):
+            # A damaged archive stays visible as one empty, nameless member, so the
+            # load report lists it as failed instead of never seeing it.
+            lines = _lines(path, name) if _is_whole(path) else iter([(name, "", 0, 0, "")])
             rows: list[tuple] = []
-            try:
-                archive = zipfile.ZipFile(io.BytesIO(content))
-                members = [i for i in archive.infolist() if not i.is_dir()]
-            except zipfile.BadZipFile:
-                # Keep the archive visible with one empty, nameless member, so the
-                # load report lists it as failed instead of never seeing it.
-                yield pd.DataFrame([(name, "", 0, 0, "")], columns=_COLUMNS)
-                continue
-            for member_no, info in enumerate(members, start=1):
-                with archive.open(info) as handle:
-                    text = io.TextIOWrapper(handle, encoding="utf-8", errors="replace", newline="")
-                    for line_no, line in enumerate(text, start=1):
-                        rows.append((name, info.filename, member_no, line_no, line.rstrip("\r\n")))
-                        if len(rows) >= CHUNK_LINES:
-                            yield pd.DataFrame(rows, columns=_COLUMNS)
-                            rows = []
+            for row in lines:
+                rows.append(row)
+                if len(rows) >= CHUNK_LINES:
+                    yield pd.DataFrame(rows, columns=_COLUMNS)
+                    rows = []
             if rows:
                 yield pd.DataFrame(rows, columns=_COLUMNS)
 
 
-def read_zip_archives(spark: SparkSession, path: str, glob: str = "*.zip") -> DataFrame:
-    """Lines of every member of every ZIP archive under ``path``, in the archive-lines layout.
+def read_zip_archives(
+    spark: SparkSession,
+    path: str,
+    glob: str = "*.zip",
+    year: int | None = None,
+    quarters: Iterable[int] | None = None,
+) -> DataFrame:
+    """Lines of every member of the ZIP archives under ``path``, in the archive-lines layout.
 
-    An unreadable archive yields one empty line of a nameless member, so the
-    parser reports it as having no CSV member.
+    Only archives of the wanted ``year`` and ``quarters``, by their names, are opened.
+    Each archive is checked whole before its first line is emitted: one that is
+    damaged anywhere yields a single empty line of a nameless member, which the
+    parser reports as having no CSV member, and the others load.
     """
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", glob)
         .load(path)
-        .select("path", "content")
+        .select("path", F.element_at(F.split("path", "/"), -1).alias("archive"))
     )
-    # Each binary record is one whole archive, read by the task that scanned it;
-    # the bytes are never shuffled.
-    return files.mapInPandas(_archive_lines, schema=ARCHIVE_LINES)
+    return select_archives(files, year, quarters).mapInPandas(_archive_lines, schema=ARCHIVE_LINES)

@@ -250,3 +250,35 @@ def test_zip_archives_read_as_lines(spark, scratch):
     _, report = AR.archive_fares(lines, AS_OF)
     status = {r.archive: r.error for r in report.collect()}
     assert status["market_fares_2026_q1_vol1.zip"] == "no CSV member"
+
+
+def test_a_folder_of_zip_archives_loads_and_a_damaged_one_fails_alone(spark, scratch):
+    import zipfile
+
+    folder = f"{scratch}/zip files"
+    os.makedirs(folder)
+    header = "Year,Quarter,Origin,Dest,AirlineID,UniqueCarrier,MktFare,Passengers,Distance"
+    # Rows made up for the test.
+    text = "\n".join([header, *(f"2024,1,AAA,BBB,7,XX,{100 + i},1,500" for i in range(5000))])
+    names = ["market_fares_2024_q1_vol1.zip", "Survey_Market_2024_1.zip", "market_fares_2024_q1_vol2.zip", "Survey_Market_2023_4.zip"]
+    for name in names:
+        with zipfile.ZipFile(f"{folder}/{name}", "w", zipfile.ZIP_DEFLATED) as z:
+            z.writestr("readme.txt", "notes")
+            z.writestr("fares.csv", text)
+    damaged = f"{folder}/{names[2]}"
+    content = bytearray(open(damaged, "rb").read())
+    middle = len(content) // 2
+    content[middle : middle + 40] = bytes(40)  # damage made up for the test, inside the compressed lines
+    with open(damaged, "wb") as f:
+        f.write(content)
+
+    report = ingest.load_zip_folder(
+        spark, folder, f"{scratch}/fares", f"{scratch}/report", AS_OF, year=2024, quarters=[1], fail_on_error=False
+    )
+    got = {r.archive: (r.year, r.quarter, r.rows, r.error) for r in report.collect()}
+    assert got == {
+        names[0]: (2024, 1, 5000, None),
+        names[1]: (2024, 1, 5000, None),
+        names[2]: (2024, 1, 0, "no CSV member"),
+    }
+    assert spark.read.parquet(f"{scratch}/fares").count() == 10000

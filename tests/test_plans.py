@@ -58,3 +58,19 @@ def test_sketch_baselines_take_one_shuffle(spark, data_dir):
     text = plan_text(core.baselines_approx(spark, os.path.join(data_dir, "sf0.001")))
     assert text.count("Exchange") == 1
     assert "Window" not in text
+
+
+def test_without_a_broadcast_both_sides_of_the_scoring_join_are_shuffled_for_it(spark, data_dir):
+    # Adaptive execution splits a hot partition only where a shuffle lies directly under each side.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = plan_text(core.scores(spark, os.path.join(data_dir, "sf0.001"))).splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    join = next(i for i, line in enumerate(lines) if "SortMergeJoin" in line)
+    depth = lines[join].index("SortMergeJoin")
+    sides = [i for i, line in enumerate(lines) if i > join and line[depth : depth + 3] in (":- ", "+- ")]
+    assert len(sides) == 2
+    for i in sides:
+        assert "Sort [" in lines[i] and "Exchange hashpartitioning(" in lines[i + 1]
