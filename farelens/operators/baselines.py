@@ -8,9 +8,10 @@ year splits.
 
 from __future__ import annotations
 
+from decimal import Decimal
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelens.functions.columns import surrogate_key
@@ -145,58 +146,60 @@ def baselines_as_of(fares: DataFrame, cutoffs: Sequence) -> DataFrame:
 
     ``fares`` are cleaned fares (see ``clean_fares``); ``cutoffs`` is a list of
     instants. A record counts at every cutoff at or after its ``loaded_at``.
-    Each record is first labelled with the first cutoff that includes it (a
-    column expression over the sorted list, no join), and records are collapsed
-    per (route, quarter, fare, first cutoff). Only those collapsed rows are
-    repeated, by a generator, once per later cutoff; every cutoff is then
-    ranked in the same pass.
+    Records are collapsed per (route, quarter, fare, first cutoff that includes
+    them). One ordered pass over those rows keeps a running count for every
+    cutoff, so no row is repeated or shuffled per cutoff.
     """
     ordered = sorted(set(cutoffs))
     if not ordered:
         raise ValueError("at least one cutoff is required")
-    first = None
-    for i, c in enumerate(ordered):
-        cond = F.col("loaded_at") <= F.lit(c).cast("timestamp")
-        first = F.when(cond, F.lit(i)) if first is None else first.when(cond, F.lit(i))
+    instants = [F.lit(c).cast("timestamp") for c in ordered]
+    first = F.coalesce(*[F.when(F.col("loaded_at") <= c, F.lit(i)) for i, c in enumerate(instants)])
+    group = [*ROUTE, "quarter_bucket"]
     collapsed = (
         fares.withColumnRenamed("quarter", "quarter_bucket")
         .withColumn("_first", first)
-        .where(F.col("_first").isNotNull())
-        .groupBy(*ROUTE, "quarter_bucket", "fare_usd", "_first")
+        .where(F.col("_first").isNotNull() & F.col("fare_usd").isNotNull())
+        .groupBy(*group, "fare_usd", "_first")
         .agg(
-            F.count(F.lit(1)).alias("_w"),
-            F.sum("passengers").alias("total_passengers"),
-            F.min("year").alias("earliest_year"),
-            F.max("year").alias("latest_year"),
+            F.count(F.lit(1)).alias("_records"),
+            F.sum("passengers").alias("_passengers"),
+            F.min("year").alias("_from_year"),
+            F.max("year").alias("_to_year"),
         )
     )
-    instants = F.array(*[F.lit(c).cast("timestamp") for c in ordered])
-    expanded = collapsed.withColumn(
-        "_i", F.explode(F.sequence(F.col("_first"), F.lit(len(ordered) - 1)))
-    ).withColumn("cutoff", F.element_at(instants, F.col("_i") + 1))
-    stats = rank_quantiles(
-        expanded,
-        ["cutoff", *ROUTE, "quarter_bucket"],
-        "fare_usd",
-        QUARTILES,
-        count_name="sample_size",
-        partials=[
-            ("total_passengers", "sum", "total_passengers"),
-            ("earliest_year", "min", "earliest_year"),
-            ("latest_year", "max", "latest_year"),
-        ],
-        weight_col="_w",
+    by_fare = Window.partitionBy(*group).orderBy("fare_usd")
+    # A range frame: rows of one fare that entered at different cutoffs count together.
+    up_to_fare = by_fare.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    all_fares = by_fare.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def included(column: str, i: int) -> Column:
+        return F.when(F.col("_first") <= i, F.col(column))
+
+    counted = collapsed.select(
+        "*",
+        *[F.sum(included("_records", i)).over(up_to_fare).alias(f"_upto_{i}") for i in range(len(ordered))],
+        *[F.sum(included("_records", i)).over(all_fares).alias(f"_total_{i}") for i in range(len(ordered))],
     )
-    return stats.select(
-        "cutoff",
-        surrogate_key("route_origin", "route_dest", "quarter_bucket").alias("baseline_id"),
-        *ROUTE,
-        "quarter_bucket",
-        "p25_fare_usd",
-        "median_fare_usd",
-        "p75_fare_usd",
-        "sample_size",
-        F.col("total_passengers").cast("long").alias("total_passengers"),
-        "earliest_year",
-        "latest_year",
+
+    def baseline(i: int) -> Column:
+        def at_rank(p: str) -> Column:
+            reached = F.col(f"_upto_{i}") >= F.ceil(F.col(f"_total_{i}") * F.lit(Decimal(p)))
+            return F.min(F.when(reached, F.col("fare_usd")))
+
+        return F.struct(
+            instants[i].alias("cutoff"),
+            *[at_rank(p).alias(name) for name, p in QUARTILES.items()],
+            F.max(f"_total_{i}").alias("sample_size"),
+            F.sum(included("_passengers", i)).alias("total_passengers"),
+            F.min(included("_from_year", i)).alias("earliest_year"),
+            F.max(included("_to_year", i)).alias("latest_year"),
+        )
+
+    stats = (
+        counted.groupBy(*group)
+        .agg(F.array(*[baseline(i) for i in range(len(ordered))]).alias("_baselines"))
+        .select(*group, F.inline("_baselines"))
+        .where(F.col("sample_size").isNotNull())
     )
+    return stats.select("cutoff", surrogate_key(*group).alias("baseline_id"), *group, *BASELINE_COLUMNS[4:])

@@ -7,7 +7,8 @@ written, joined or unioned like any other table.
 
 from __future__ import annotations
 
-from typing import Iterable, Mapping
+from functools import reduce
+from typing import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +16,6 @@ from pyspark.sql import types as T
 
 from farelens.functions.columns import lead_days
 
-CHECK_SCHEMA = "model string, column_name string, check string, failures bigint"
-
 # The declared assertions over the staged and built tables: (model, column, check).
 DECLARED_CHECKS = [
     ("stg_fares_historical", "fare_id", "not_null"),
@@ -40,28 +39,29 @@ def _label(model: str, column: str, check: str, failures: Column) -> list[Column
     ]
 
 
-def not_null_failures(df: DataFrame, model: str, columns: Iterable[str]) -> DataFrame:
-    """One row per column: rows where the column is null, counted in one pass."""
-    cols = list(columns)
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-    parts = [counts.select(*_label(model, c, "not_null", F.col(c))) for c in cols]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
+def _failures(df: DataFrame, model: str, checks: Sequence[tuple[str, str]]) -> DataFrame:
+    """One row per ``(column, check)`` of a model, all counted in one aggregation.
 
-def unique_failures(df: DataFrame, model: str, column: str) -> DataFrame:
-    """One row: number of distinct non-null values that occur in more than one row."""
-    repeated = (
-        df.where(F.col(column).isNotNull())
-        .groupBy(column)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-    )
-    return repeated.agg(F.count(F.lit(1)).alias("_f")).select(
-        *_label(model, column, "unique", F.col("_f"))
-    )
+    With a column to test for uniqueness, rows are first counted per value of it,
+    and those groups carry the nulls of the other columns along.
+    """
+    keys = [c for c, check in checks if check == "unique"]
+    if keys:
+        nulls = {c: f"_nulls_{i}" for i, (c, check) in enumerate(checks) if check == "not_null"}
+        df = df.groupBy(F.col(keys[0]).alias("_value")).agg(
+            F.count(F.lit(1)).alias("_rows"),
+            *[F.count_if(F.col(c).isNull()).alias(name) for c, name in nulls.items()],
+        )
+    counts = []
+    for column, check in checks:
+        if check == "unique":
+            count = F.count_if(F.col("_value").isNotNull() & (F.col("_rows") > 1))
+        elif keys:
+            count = F.coalesce(F.sum(nulls[column]), F.lit(0))
+        else:
+            count = F.count_if(F.col(column).isNull())
+        counts.append(F.struct(*_label(model, column, check, count)))
+    return df.agg(F.array(*counts).alias("_checks")).select(F.inline("_checks"))
 
 
 def run_checks(
@@ -71,22 +71,18 @@ def run_checks(
     """One row per assertion: ``model, column_name, check, failures, passed``.
 
     ``models`` maps a model name to its DataFrame; ``checks`` lists
-    ``(model, column, check)`` with check ``not_null`` or ``unique``.
+    ``(model, column, check)`` with check ``not_null`` (failures: rows where the
+    column is null) or ``unique`` (failures: distinct non-null values in more than
+    one row). A model is read once, and once more for each further unique column.
     """
     checks = list(checks)
     parts: list[DataFrame] = []
     for model in dict.fromkeys(m for m, _, _ in checks):
-        df = models[model]
-        nn = [c for m, c, k in checks if m == model and k == "not_null"]
-        if nn:
-            parts.append(not_null_failures(df, model, nn))
-        for m, c, k in checks:
-            if m == model and k == "unique":
-                parts.append(unique_failures(df, model, c))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("passed", F.col("failures") == 0)
+        own = [(c, k) for m, c, k in checks if m == model]
+        unique = [x for x in own if x[1] == "unique"]
+        parts.append(_failures(models[model], model, [x for x in own if x not in unique[1:]]))
+        parts.extend(_failures(models[model], model, [x]) for x in unique[1:])
+    return reduce(DataFrame.unionByName, parts).withColumn("passed", F.col("failures") == 0)
 
 
 def baseline_coverage(fares: DataFrame, baselines: DataFrame) -> DataFrame:
