@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from farelens.functions.columns import deal_flag, deal_score, lead_bucket
 from farelens.operators.baselines import route_baselines
-from farelens.operators.grouped import approx_quantiles, rank_quantiles
+from farelens.operators.grouped import rank_quantiles
 
 ROUTE = ["route_origin", "route_dest"]
 
@@ -131,9 +131,10 @@ def best_time_to_book(snapshots: DataFrame, exact: bool = True) -> DataFrame:
     if exact:
         stats = rank_quantiles(rows, keys, "price_usd", {"median_price_usd": "0.5"}, "quotes")
     else:
-        med = approx_quantiles(rows, keys, "price_usd", {"median_price_usd": "0.5"})
-        counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("quotes"))
-        stats = med.join(counts, keys)
+        stats = rows.groupBy(*keys).agg(
+            F.percentile_approx("price_usd", 0.5, 10_000).alias("median_price_usd"),
+            F.count(F.lit(1)).alias("quotes"),
+        )
     ranked = stats.withColumn(
         "price_rank",
         F.rank().over(Window.partitionBy(*ROUTE).orderBy("median_price_usd")).cast("long"),
@@ -260,10 +261,9 @@ def route_fare_trend(fares: DataFrame) -> DataFrame:
         "records",
         partials=[("passengers", "sum", "passengers")],
     )
-    prior = yearly.select(
-        *ROUTE, (F.col("year") + 1).alias("year"), F.col("median_fare_usd").alias("_prior")
-    )
-    return yearly.join(prior, [*ROUTE, "year"], "left").select(
+    by_year = Window.partitionBy(*ROUTE).orderBy("year")
+    follows = F.lag("year").over(by_year) == F.col("year") - 1
+    return yearly.withColumn("_prior", F.when(follows, F.lag("median_fare_usd").over(by_year))).select(
         *ROUTE,
         "year",
         "records",

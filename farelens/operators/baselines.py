@@ -119,14 +119,10 @@ def baselines_by_year(fares: DataFrame) -> DataFrame:
     year or quarter is null.
     """
     stats = fare_quartiles(fares, [*ROUTE, "year", "quarter"])
-    prior = stats.select(
-        *ROUTE,
-        (F.col("year") + 1).alias("year"),
-        "quarter",
-        F.col("median_fare_usd").alias("_prior_median"),
-    )
-    joined = stats.join(prior, [*ROUTE, "year", "quarter"], "left")
-    return joined.select(
+    by_year = Window.partitionBy(*ROUTE, "quarter").orderBy("year")
+    follows = (F.lag("year").over(by_year) == F.col("year") - 1) & F.col("quarter").isNotNull()
+    compared = stats.withColumn("_prior_median", F.when(follows, F.lag("median_fare_usd").over(by_year)))
+    return compared.select(
         *ROUTE,
         "year",
         "quarter",

@@ -28,7 +28,7 @@ def fare_forecast(yearly: DataFrame) -> DataFrame:
     """Forecast the median fare of each route's next quarter after its last observed one.
 
     ``yearly`` holds one row per (route, year, quarter) with ``median_fare_usd``
-    (as from ``baselines_by_year``); rows with a null year or quarter are
+    (as from ``fare_quartiles``); rows with a null year or quarter are
     skipped. With one observed quarter the trend is flat; a target quarter
     never observed gets a seasonal factor of 1.
     """

@@ -66,7 +66,6 @@ def rank_quantiles(
     quantiles: dict[str, str | float],
     count_name: str = "n",
     partials: Iterable[tuple[str, str, str]] = (),
-    weight_col: str | None = None,
 ) -> DataFrame:
     """Exact rank quantiles of ``value_col`` per group.
 
@@ -77,10 +76,6 @@ def rank_quantiles(
     function one of sum, min, max or count; they are computed per distinct value
     first and merged per group, so the raw rows are read once.
 
-    With ``weight_col``, each row stands for that many records (rows that were
-    already collapsed upstream) and ``partials`` must already be partial
-    aggregates, which are then only merged.
-
     The ordered pass holds one group's distinct values in one task: bounded by
     the value domain (cents, for money), not by the record count.
 
@@ -93,11 +88,8 @@ def rank_quantiles(
         df.where(F.col(value_col).isNotNull())
         .groupBy(*g, value_col)
         .agg(
-            (F.sum(weight_col) if weight_col else F.count(F.lit(1))).alias("_n"),
-            *[
-                (_MERGE if weight_col else _PARTIAL)[fn](F.col(src)).alias(out)
-                for out, fn, src in partials
-            ],
+            F.count(F.lit(1)).alias("_n"),
+            *[_PARTIAL[fn](F.col(src)).alias(out) for out, fn, src in partials],
         )
     )
     ordered = Window.partitionBy(*g).orderBy(F.col(value_col).asc())
@@ -117,25 +109,3 @@ def rank_quantiles(
         F.max("_total").cast("long").alias(count_name),
         *[_MERGE[fn](F.col(out)).alias(out) for out, fn, _ in partials],
     )
-
-
-def approx_quantiles(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    value_col: str,
-    quantiles: dict[str, str | float],
-    accuracy: int = 10_000,
-) -> DataFrame:
-    """Approximate rank quantiles per group from a mergeable sketch.
-
-    Each result is a value present in the group whose rank lies within
-    n / ``accuracy`` of the exact rank. The sketch is combined map-side, so a
-    hot group costs bounded memory.
-    """
-    names = list(quantiles)
-    probs = [float(quantiles[n]) for n in names]
-    arr = F.percentile_approx(F.col(value_col), probs, accuracy)
-    agg = df.groupBy(*group_cols).agg(arr.alias("_q"))
-    return agg.select(
-        *group_cols, *[F.get(F.col("_q"), i).alias(n) for i, n in enumerate(names)]
-    )

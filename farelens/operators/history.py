@@ -153,39 +153,41 @@ def _history_from_captures(caps: DataFrame) -> DataFrame:
 
 
 def merge_baseline_history(history: DataFrame | None, versions: DataFrame) -> DataFrame:
-    """The history table after merging newly recorded versions into it.
-
-    For each baseline with captures after the start of its current row, the
-    current row is closed at the first capture whose values differ and new
-    rows follow; baselines without newer captures keep their rows as they are.
-    Merging the same versions again changes nothing.
+    """The history table after merging recorded versions into it, late ones included.
+
+    A baseline is redone when one of its captures disagrees with the row in force
+    at that instant, or has none: newer values, new baselines, and captures that
+    arrive late. All others keep their rows as they are, so merging the same
+    versions again changes nothing. The result equals a full rebuild as long as
+    ``versions`` holds all captures of a baseline with a late one; captures left out
+    are known only by the rows they started.
     """
     caps = distinct_captures(versions)
     if history is None:
         return _history_from_captures(caps).select(*HISTORY_COLUMNS)
-    current = history.where(F.col("is_current"))
-    closed = history.where(~F.col("is_current"))
-    starts = current.select("baseline_id", F.col("valid_from").alias("_from"))
-    newer = (
-        caps.join(starts, "baseline_id", "left")
-        .where(F.col("_from").isNull() | (F.col("captured_at") > F.col("_from")))
-        .drop("_from")
+    held = history.select(
+        F.col("baseline_id").alias("_id"),
+        F.col("valid_from").alias("_from"),
+        F.col("valid_to").alias("_to"),
+        F.struct(*TRACKED).alias("_held"),
     )
-    touched = newer.select("baseline_id").distinct()
-    seeds = current.join(touched, "baseline_id", "left_semi").select(
-        "baseline_id",
-        F.col("valid_from").alias("captured_at"),
-        "route_origin",
-        "route_dest",
-        "quarter_bucket",
-        *TRACKED,
+    in_force = (
+        (F.col("baseline_id") == F.col("_id"))
+        & (F.col("captured_at") >= F.col("_from"))
+        & (F.col("_to").isNull() | (F.col("captured_at") < F.col("_to")))
+    )
+    touched = (
+        caps.join(held, in_force, "left")
+        .where(F.col("_from").isNull() | ~F.struct(*TRACKED).eqNullSafe(F.col("_held")))
+        .select("baseline_id")
+        .distinct()
     )
-    redone = _history_from_captures(seeds.unionByName(newer))
-    kept = current.join(touched, "baseline_id", "left_anti")
+    starts = history.withColumnRenamed("valid_from", "captured_at").select(*caps.columns)
+    redone = distinct_captures(starts.unionByName(caps).join(touched, "baseline_id", "left_semi"))
     return (
-        closed.select(*HISTORY_COLUMNS)
-        .unionByName(kept.select(*HISTORY_COLUMNS))
-        .unionByName(redone.select(*HISTORY_COLUMNS))
+        history.join(touched, "baseline_id", "left_anti")
+        .select(*HISTORY_COLUMNS)
+        .unionByName(_history_from_captures(redone).select(*HISTORY_COLUMNS))
     )
 
 

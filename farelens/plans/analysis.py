@@ -283,7 +283,7 @@ def fare_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Next-quarter median fare per route from its quarterly medians, trend times season."""
     from farelens.operators.forecast import fare_forecast as forecast
 
-    return forecast(B.baselines_by_year(core.cleaned_fares(spark, root)))
+    return forecast(B.fare_quartiles(core.cleaned_fares(spark, root), [*B.ROUTE, "year", "quarter"]))
 
 
 def merge_conformed_quotes(

@@ -1,5 +1,6 @@
 """Table-level jobs: snapshot writes and merges, the versioned baseline history."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -58,3 +59,19 @@ def test_publishing_jobs(spark, data_dir, scratch):
     assert rows_of(publish.read_events(spark, f"{scratch}/events")) == rows_of(analysis.price_drop_events(spark, root))
     publish.rebuild_alerts(spark, root, f"{scratch}/alerts")
     assert spark.read.parquet(f"{scratch}/alerts").count() == analysis.deal_alerts_batch(spark, root).count()
+
+
+def test_a_late_capture_gives_the_history_of_a_full_rebuild(spark, scratch):
+    def captured(baseline, day, median):  # values made up for the test
+        at = dt.datetime(2026, 1, day, tzinfo=dt.timezone.utc)
+        return (day, at, baseline, "AAA", "BBB", 1, 10.0, median, 30.0, 5, 9, 2020, 2024)
+
+    on_time = [captured("x", 1, 20.0), captured("x", 5, 20.0), captured("x", 9, 25.0), captured("y", 1, 20.0)]
+    late = [captured("x", 3, 22.0), captured("y", 2, 20.0)]
+    merge_history_table(spark, spark.createDataFrame(on_time, BASELINE_VERSIONS), f"{scratch}/h")
+    everything = spark.createDataFrame(on_time + late, BASELINE_VERSIONS)
+    merge_history_table(spark, everything, f"{scratch}/h")
+    merged = read_history(spark, f"{scratch}/h")
+    assert rows_of(merged) == rows_of(H.baseline_history(everything))
+    got = [(r.valid_from.day, r.median_fare_usd) for r in merged.where("baseline_id = 'x'").orderBy("valid_from").collect()]
+    assert got == [(1, 20.0), (3, 22.0), (5, 20.0), (9, 25.0)]
