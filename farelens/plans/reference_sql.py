@@ -54,6 +54,7 @@ DEPENDS = {
     "fare_histogram": ["stage_fares"],
     "route_competition": ["stage_fares", "route_baselines_exact"],
     "price_drop_events_stream": ["price_drop_events"],
+    "deal_persistence": ["route_baselines_exact"],
 }
 
 

@@ -7,7 +7,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["fares_historical", "price_snapshots", "observed_quotes", "baseline_versions",
-          "deal_events", "archive_lines"]
+          "deal_events", "archive_lines", "watchlist_snapshots"]
 
 
 def _norm(v):

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from farelens.operators import analytics as A
 from farelens.operators import baselines as B
+from farelens.operators import itineraries as I
 from farelens.operators import quality as Q
 from farelens.operators import scoring as S
 
@@ -101,3 +102,20 @@ def test_a_price_on_a_fence_is_no_anomaly(spark):
     )
     got = {r.snapshot_id: r.direction for r in S.price_anomalies(scores).collect()}
     assert got == {"39.99": "low", "200.01": "high"}
+
+
+def test_a_price_changes_direction_only_against_its_last_move(spark):
+    def polls(carrier, prices):
+        return [(carrier, dt.datetime(2026, 1, 1 + i, tzinfo=dt.timezone.utc), Decimal(p)) for i, p in enumerate(prices)]
+
+    rows = polls("XX", [100, 120, 120, 110, 130]) + polls("YY", [100, 120, 120, 130]) + polls(None, [90])
+    quotes = spark.createDataFrame(rows + rows[:2], "carrier string, polled_at timestamp, price_usd decimal(18,9)").selectExpr(
+        "*", "'AAA' route_origin", "'BBB' route_dest", "'economy' cabin_class", "date'2026-03-01' departure_date"
+    )
+    got = {r.carrier: (r.polls, int(r.spread_usd), r.direction_changes) for r in I.quote_volatility(quotes).collect()}
+    assert got == {"XX": (5, 30, 2), "YY": (4, 30, 0), None: (1, 0, 0)}
+
+    scored = quotes.selectExpr("*", "carrier snapshot_id", "0.2BD deal_score", "price_usd = 110 or price_usd = 120 is_deal")
+    held = {(r.carrier, r.polled_at.day): (r.later_polls, r.held_polls, r.rose_at and r.rose_at.day)
+            for r in I.deal_persistence(scored).collect()}
+    assert held == {("XX", 2): (3, 2, 5), ("XX", 3): (2, 1, 5), ("XX", 4): (1, 0, 5), ("YY", 2): (2, 1, 4), ("YY", 3): (1, 0, 4)}
