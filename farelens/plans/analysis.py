@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.functions import columns as C
+from farelens.operators import metrics
 from farelens.operators import analytics as A
 from farelens.operators import baselines as B
 from farelens.operators import events as EV
@@ -295,6 +296,11 @@ def merge_conformed_quotes(
     return merge_into_snapshots(spark, conformed_quotes(spark, root, as_of), table_path)
 
 
+def daily_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Polling, data quality and deals per UTC date."""
+    return metrics.daily_metrics(core.raw_snapshots(spark, root), core.scores(spark, root))
+
+
 def route_fare_trend(spark: SparkSession, root: str) -> DataFrame:
     """Annual median fare per route with its change on the prior year."""
     return A.route_fare_trend(core.cleaned_fares(spark, root))

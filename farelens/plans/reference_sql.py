@@ -55,6 +55,7 @@ DEPENDS = {
     "route_competition": ["stage_fares", "route_baselines_exact"],
     "price_drop_events_stream": ["price_drop_events"],
     "deal_persistence": ["route_baselines_exact"],
+    "daily_metrics": ["deal_scores"],
 }
 
 

@@ -39,6 +39,7 @@ JOBS = {
     "price_history": analysis.price_history,
     "price_drops_vs_previous": analysis.price_drops_vs_previous,
     "current_prices": analysis.current_prices,
+    "daily_metrics": analysis.daily_metrics,
     "quote_volatility": watchlist.quote_volatility,
     "deal_persistence": watchlist.deal_persistence,
     "baseline_history": analysis.baseline_history,
