@@ -11,13 +11,15 @@ run of capitals can be part of a secret; the model fixes all others as outside.
 tags of a text are therefore those of each run of such tokens on its own, and
 ordinary words cost no decoding.
 
-The field is trained on the secrets and look-alikes of a bounded sample of texts, and
-applied to every whole text. Null text counts as empty. Without a secret in the sample it adds nothing.
+The field is trained on the secrets and look-alikes of all texts and applied to every whole
+text. Runs of equal features and tags count as one kind, so training is bounded by the number
+of kinds. Null text counts as empty. If the patterns find no secret at all, the field adds nothing.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelens.llm.storage import fixed_sample, texts_of
+from farelens.llm.storage import materialise, texts_of
 
 #: The kinds of spans, in the order in which they are listed at one start.
 KINDS = ("assign", "access", "hex", "tagged")
@@ -36,8 +38,8 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 
-SAMPLE_TEXTS = 20_000
-SAMPLE_RUNS = 4_000
+#: Training takes so many kinds of runs at most with a secret, and as many without.
+KINDS_TO_LEARN = 4_000
 LEAST = 8
 #: What a token that can be secret has somewhere.
 SIGN = re.compile(r"[0-9]|[A-Z]{8}")
@@ -145,40 +147,66 @@ def _steps(free: np.ndarray) -> np.ndarray:
     return steps
 
 
-def train(examples: list[tuple[np.ndarray, list[int]]], passes: int = 300, pull: float = 1.0) -> ChainModel:
+def packed(rows: np.ndarray) -> list[int]:
+    """Each row of FEATURES as the bits of a number."""
+    return (rows.astype(np.int64) @ (1 << np.arange(len(FEATURES)))).tolist()
+
+
+def train(kinds: list[tuple[list[int], list[int], float]], passes: int = 300, pull: float = 1.0) -> ChainModel:
     """Maximise the tags' conditional likelihood, less a penalty on large weights.
 
-    Each run's gradient is what its tags show less what the model expects, which the forward
-    and backward recursions give.
+    A kind of run has its tokens' packed features, their tags, and the number of times it counts.
+    The gradient is what the tags show less what the model expects, which the forward
+    and backward recursions give for all kinds at once, place by place.
     """
+    kinds = sorted(kinds, key=lambda kind: -len(kind[0]))  # those that reach a place come first
+    times = np.array([n for _, _, n in kinds], float)
+    sizes = np.array([len(codes) for codes, _, _ in kinds])
+    reach = [int((sizes > i).sum()) for i in range(sizes[0])]
+    shapes, shape = np.unique([codes[i] for i, n in enumerate(reach) for codes, _, _ in kinds[:n]], return_inverse=True)
+    shape = np.split(shape, np.cumsum(reach)[:-1])
+    table = (shapes[:, None] >> np.arange(len(FEATURES)) & 1).astype(float)
+
+    shown, shown_steps = np.zeros((len(shapes), 3)), np.zeros((3, 3))
+    last = np.full(len(kinds), OUTSIDE)
+    for i, n in enumerate(reach):
+        tags = np.array([tags[i] for _, tags, _ in kinds[:n]])
+        np.add.at(shown, (shape[i], tags), times[:n])
+        np.add.at(shown_steps, (last[:n], tags), times[:n])
+        last[:n] = tags
+    np.add.at(shown_steps, (last, OUTSIDE), times)
+
     weights, free = np.zeros((len(FEATURES), 3)), np.zeros((3, 3))
     speed_w, speed_s = np.full_like(weights, 1e-8), np.full_like(free, 1e-8)
-    # Runs of equal features and tags are one example that counts more than once.
-    kinds: dict[tuple, list] = {}
-    for rows, tags in examples:
-        kinds.setdefault((rows.tobytes(), tuple(tags)), [rows, tags, 0])[2] += 1
     for _ in range(passes):
-        slope_w, slope_s = -pull * weights, -pull * free
-        steps = _steps(free)
-        for rows, tags, times in kinds.values():
-            scores = rows @ weights
-            ahead = [steps[OUTSIDE] + scores[0]]
-            for each in scores[1:]:
-                ahead.append(np.logaddexp.reduce(ahead[-1][:, None] + steps, 0) + each)
-            behind = [steps[:, OUTSIDE]]
-            for each in scores[:0:-1]:
-                behind.append(np.logaddexp.reduce(steps + each + behind[-1], 1))
-            behind.reverse()
-            whole = np.logaddexp.reduce(ahead[-1] + behind[-1])
-            expected = np.exp(np.array(ahead) + np.array(behind) - whole)
-            shown = np.eye(3)[tags]
-            slope_w += times * rows.T @ (shown - expected)
-            slope_s[OUTSIDE] += times * (shown[0] - expected[0])
-            slope_s[:, OUTSIDE] += times * (shown[-1] - expected[-1])
-            for i in range(1, len(tags)):
-                pair = np.exp(ahead[i - 1][:, None] + steps + scores[i] + behind[i] - whole)
-                slope_s -= times * pair
-                slope_s[tags[i - 1], tags[i]] += times
+        scores = table @ weights
+        each = np.exp(scores - scores.max(1, keepdims=True))
+        step = np.exp(_steps(free))
+        ahead = [step[OUTSIDE] * each[shape[0]]]
+        for i, n in enumerate(reach[1:], 1):
+            ahead.append(ahead[-1][:n] @ step * each[shape[i]])
+            ahead[-1] /= ahead[-1].sum(1, keepdims=True)
+        expected, expected_steps = np.zeros_like(shown), np.zeros_like(free)
+        behind = np.tile(step[:, OUTSIDE], (reach[-1], 1))
+        for i in range(len(reach) - 1, -1, -1):
+            n = reach[i]
+            tags = ahead[i] * behind
+            tags *= (times[:n] / tags.sum(1))[:, None]
+            for tag in range(3):
+                expected[:, tag] += np.bincount(shape[i], tags[:, tag], len(shapes))
+            ends = slice(reach[i + 1] if i + 1 < len(reach) else 0, n)
+            expected_steps[:, OUTSIDE] += tags[ends].sum(0)
+            if i == 0:
+                expected_steps[OUTSIDE] += tags.sum(0)
+                break
+            onwards = each[shape[i]] * behind
+            back = onwards @ step.T
+            whole = (ahead[i - 1][:n] * back).sum(1)
+            expected_steps += step * (ahead[i - 1][:n].T @ (onwards * (times[:n] / whole)[:, None]))
+            behind = np.tile(step[:, OUTSIDE], (reach[i - 1], 1))
+            behind[:n] = back / back.sum(1, keepdims=True)
+        slope_w = table.T @ (shown - expected) - pull * weights
+        slope_s = shown_steps - expected_steps - pull * free
         speed_w += slope_w**2
         speed_s += slope_s**2
         weights += 0.5 * slope_w / np.sqrt(speed_w)
@@ -186,13 +214,25 @@ def train(examples: list[tuple[np.ndarray, list[int]]], passes: int = 300, pull:
     return ChainModel(weights, _steps(free))
 
 
-def fit(docs: DataFrame, sample: int = SAMPLE_TEXTS) -> ChainModel | None:
-    """Learn from what the patterns find in at most ``sample`` texts of ``docs(doc_id, text)``."""
-    chosen = F.broadcast(fixed_sample(docs.select("doc_id").where("doc_id is not null"), sample))
+def chosen_kinds(kinds: DataFrame, most: int) -> list[tuple[list[int], list[int], float]]:
+    """``most`` rows at most of ``kinds(codes, tags, n)``, the same ones in every run.
+
+    Frequent kinds are likelier to be taken, and each rare one that is taken counts for those left out, so
+    that the expected counts of all features and tags stay those of the whole (priority sampling).
+    """
+    chance = F.xxhash64("codes", "tags") / F.lit(2.0**64) + 0.5
+    ranked = kinds.withColumn("rank", F.col("n") / F.greatest(chance, F.lit(1e-12)))
+    rows = ranked.orderBy(F.desc("rank"), "codes", "tags").limit(most + 1).collect()
+    least = rows[most]["rank"] if len(rows) > most else 0.0
+    return [(r["codes"], r["tags"], max(float(r["n"]), least)) for r in rows[:most]]
+
+
+def kinds_of_runs(docs: DataFrame) -> DataFrame:
+    """``codes, tags, n``: how often each kind of run stands in ``docs(text)``, tagged by what the patterns find."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, tags = [], []
+            kinds: Counter = Counter()
             for text in texts_of(batch.column(0)):
                 secret = in_file = None
                 for each in runs(text):
@@ -204,20 +244,29 @@ def fit(docs: DataFrame, sample: int = SAMPLE_TEXTS) -> ChainModel | None:
                         continue
                     in_file = in_file or file_features(text)
                     owner = [next((i for i, (a, b, _) in enumerate(secret) if a < end and start < b), None) for start, end in each]
-                    tags.append([
+                    tags = tuple(
                         OUTSIDE if own is None else INSIDE if i and owner[i - 1] == own else BEGIN
                         for i, own in enumerate(owner)
-                    ])
-                    rows.append(features(text, each, in_file).ravel().tolist())
+                    )
+                    kinds[tuple(packed(features(text, each, in_file))), tags] += 1
             yield pa.RecordBatch.from_arrays(
-                [pa.array(rows, pa.list_(pa.float64())), pa.array(tags, pa.list_(pa.int32()))], names=["rows", "tags"]
+                [
+                    pa.array([codes for codes, _ in kinds], pa.list_(pa.int64())),
+                    pa.array([tags for _, tags in kinds], pa.list_(pa.int32())), pa.array(kinds.values(), pa.int64()),
+                ],
+                names=["codes", "tags", "n"],
             )
 
-    seen = docs.join(chosen, "doc_id", "left_semi").select("text").mapInArrow(run, "rows array<double>, tags array<int>")
-    examples = [
-        (np.array(r["rows"]).reshape(-1, len(FEATURES)), r["tags"]) for r in fixed_sample(seen, SAMPLE_RUNS).collect()
-    ]
-    return train(examples) if any(BEGIN in tags for _, tags in examples) else None
+    found = docs.select("text").mapInArrow(run, "codes array<long>, tags array<int>, n long")
+    return found.groupBy("codes", "tags").agg(F.sum("n").alias("n"))
+
+
+def fit(docs: DataFrame) -> ChainModel | None:
+    """Learn from what the patterns find in all texts of ``docs(text)``."""
+    kinds = materialise(kinds_of_runs(docs), "secret-kinds")
+    secret = F.array_contains("tags", BEGIN)
+    shown = chosen_kinds(kinds.where(secret), KINDS_TO_LEARN)
+    return train(shown + chosen_kinds(kinds.where(~secret), KINDS_TO_LEARN)) if shown else None
 
 
 def find_secrets(docs: DataFrame, model: ChainModel | None, text: str = "text", spans: str = "secrets") -> DataFrame:
