@@ -6,10 +6,10 @@ shape of a token, its neighbouring words and marks, and the text around it. It t
 token as the begin or inside of a secret or as outside, decoded by Viterbi's algorithm,
 so it also finds secrets that no pattern covers.
 
-A token is a run of ASCII letters and digits. Only a token of ``LEAST`` characters or more with a digit or a long
-run of capitals can be part of a secret; the model fixes all others as outside. The best
-tags of a text are therefore those of each run of such tokens on its own, and
-ordinary words cost no decoding.
+A token is a run of ASCII letters and digits. The field tags every token near a keyword, such as
+"password", or near a token of ``LEAST`` characters or more with a digit or a long run of
+capitals. Short tokens and plain words there can thus be secrets or parts of one. Text that
+has neither nearby counts as outside, so most ordinary words cost no decoding.
 
 The field is trained on the secrets and look-alikes of all texts and applied to every whole
 text. Runs of equal features and tags count as one kind, so training is bounded by the number
@@ -19,9 +19,13 @@ of kinds. Null text counts as empty. If the patterns find no secret at all, the
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from heapq import merge
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -41,17 +45,20 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 #: Training takes so many kinds of runs at most with a secret, and as many without.
 KINDS_TO_LEARN = 4_000
 LEAST = 8
-#: What a token that can be secret has somewhere.
+#: What a token that looks like a secret by itself has somewhere.
 SIGN = re.compile(r"[0-9]|[A-Z]{8}")
 TOKEN = re.compile(r"[A-Za-z0-9]+")
-#: How far around a run its context reaches.
+#: How far around keywords and look-alikes tokens are tagged, and how far the context of a token reaches.
 AROUND = 24
+#: Longer runs are cut for training, with the tags on both sides of a cut known.
+LONGEST = 32
 KEYWORD = re.compile(r"pass|pwd|secret|token|key|auth|credential|bearer", re.IGNORECASE)
 OUTSIDE, BEGIN, INSIDE = range(3)
 FEATURES = (
     "any", "digits", "letters", "hexadecimal", "lower", "upper", "mixed case", "many changes", "over 12", "over 16", "over 24",
     "over 32", "after =", "after :", "after quote", "before quote", "after space", "after other mark",
     "joined to next", "keyword before", "keyword after", "keyword in text", "code in text",
+    "joined to previous", "under 8", "keyword inside", "looks secret",
 )
 
 
@@ -62,48 +69,100 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
     return found + [(*m.span(), "hex") for m in HEX.finditer(text)]
 
 
-def runs(text: str) -> Iterator[list[tuple[int, int]]]:
-    """Runs of neighbouring tokens that can be secret: at most one mark apart."""
-    run: list[tuple[int, int]] = []
+def united(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans by start, with those that overlap made one."""
+    found: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if found and start < found[-1][1]:
+            found[-1] = (found[-1][0], max(found[-1][1], end))
+        else:
+            found.append((start, end))
+    return found
+
+
+def touched(spans: list[tuple[int, int]], start: int, end: int) -> int | None:
+    """The place of the first of these united spans that shares characters with start to end."""
+    i = bisect_right(spans, start, key=lambda span: span[1])
+    return i if i < len(spans) and spans[i][0] < end else None
+
+
+def look_alikes(text: str) -> Iterator[tuple[int, int]]:
+    """Tokens that look like a secret by themselves."""
     at = 0
     while sign := SIGN.search(text, at):
         start = sign.start()
         while start > at and text[start - 1].isascii() and text[start - 1].isalnum():
             start -= 1
-        token = TOKEN.match(text, start)
-        at = token.end()
-        if at - start < LEAST:
-            continue
-        if run and start - run[-1][1] > 1:
-            yield run
-            run = []
-        run.append((start, at))
-    if run:
-        yield run
+        at = TOKEN.match(text, start).end()
+        if at - start >= LEAST:
+            yield start, at
+
+
+def runs(text: str) -> Iterator[list[tuple[int, int]]]:
+    """Runs of all tokens that lie near a keyword or a look-alike, at least in part."""
+    first = last = 0
+    for start, end in merge(look_alikes(text), (m.span() for m in KEYWORD.finditer(text))):
+        if start - AROUND > last:
+            if last:
+                yield [m.span() for m in TOKEN.finditer(text, first, last)]
+            first = start - AROUND
+            while first > last and text[first - 1].isascii() and text[first - 1].isalnum():
+                first -= 1
+        if end + AROUND > last:
+            last = min(end + AROUND, len(text))
+            if rest := TOKEN.match(text, last - 1):
+                last = rest.end()
+    if last:
+        yield [m.span() for m in TOKEN.finditer(text, first, last)]
 
 
 def file_features(text: str) -> tuple[bool, bool]:
     return KEYWORD.search(text) is not None, "{" in text or ";" in text
 
 
-def features(text: str, run: list[tuple[int, int]], in_file: tuple[bool, bool]) -> np.ndarray:
-    """A row of FEATURES for each token of a run."""
-    rows = np.zeros((len(run), len(FEATURES)))
-    before = KEYWORD.search(text, max(0, run[0][0] - AROUND), run[0][0]) is not None
-    after = KEYWORD.search(text, run[-1][1], run[-1][1] + AROUND) is not None
-    for row, (start, end) in zip(rows, run, strict=True):
-        token, size = text[start:end], end - start
-        previous = text[start - 1] if start else " "
-        following = text[end] if end < len(text) else " "
-        lower, upper = token.islower(), token.isupper()
-        changes = len(re.findall(r"[0-9][A-Za-z]|[A-Za-z](?=[0-9])", token))
-        row[:] = (
-            1, token.isdigit(), token.isalpha(), re.fullmatch("[0-9a-f]+", token) is not None, lower, upper,
-            not lower and not upper and not token.isdigit(), changes > 3, size > 12, size > 16, size > 24, size > 32,
-            previous == "=", previous == ":", previous in "\"'", following in "\"'", previous.isspace(),
-            not previous.isspace() and previous not in "=:\"'", following in "+/=_-.", before, after, *in_file,
-        )
-    return rows
+def bits(flags: tuple) -> int:
+    """Flags as the bits of a number, the first one lowest."""
+    return sum(1 << i for i, flag in enumerate(flags) if flag)
+
+
+@lru_cache(100_000)
+def shape(token: str) -> int:
+    """The features that a token has by itself."""
+    size, lower, upper = len(token), token.islower(), token.isupper()
+    changes = len(re.findall(r"[0-9][A-Za-z]|[A-Za-z](?=[0-9])", token))
+    own = bits((
+        1, token.isdigit(), token.isalpha(), re.fullmatch("[0-9a-f]+", token) is not None, lower, upper,
+        not lower and not upper and not token.isdigit(), changes > 3, size > 12, size > 16, size > 24, size > 32,
+    ))
+    marks = size < LEAST, KEYWORD.search(token) is not None, size >= LEAST and SIGN.search(token) is not None
+    return own | bits(marks) << FEATURES.index("under 8")
+
+
+@lru_cache(100_000)
+def place(previous: str, following: str) -> int:
+    """The features that a token has from the characters on both sides."""
+    return bits((
+        previous == "=", previous == ":", previous in "\"'", following in "\"'", previous.isspace(),
+        not previous.isspace() and previous not in "=:\"'", following in "+/=_-.",
+    )) << FEATURES.index("after =") | (previous in "+/=_-.") << FEATURES.index("joined to previous")
+
+
+def features(text: str, run: list[tuple[int, int]], in_file: tuple[bool, bool]) -> list[int]:
+    """The FEATURES of each token of a run, as the bits of a number."""
+    everywhere = bits(in_file) << FEATURES.index("keyword in text")
+    before, after = FEATURES.index("keyword before"), FEATURES.index("keyword after")
+    return [
+        shape(text[start:end]) | everywhere
+        | place(text[start - 1] if start else " ", text[end] if end < len(text) else " ")
+        | (KEYWORD.search(text, max(0, start - AROUND), start) is not None) << before
+        | (KEYWORD.search(text, end, end + AROUND) is not None) << after
+        for start, end in run
+    ]
+
+
+def unpacked(codes: list[int] | np.ndarray) -> np.ndarray:
+    """A row of FEATURES for each number."""
+    return (np.asarray(codes)[:, None] >> np.arange(len(FEATURES)) & 1).astype(float)
 
 
 @dataclass
@@ -132,7 +191,7 @@ class ChainModel:
         in_file = None
         for run in runs(text):
             in_file = in_file or file_features(text)
-            for (start, end), tag in zip(run, self.decode(features(text, run, in_file)), strict=True):
+            for (start, end), tag in zip(run, self.decode(unpacked(features(text, run, in_file))), strict=True):
                 if tag == INSIDE and found:
                     found[-1] = (found[-1][0], end)
                 elif tag == BEGIN:
@@ -147,15 +206,11 @@ def _steps(free: np.ndarray) -> np.ndarray:
     return steps
 
 
-def packed(rows: np.ndarray) -> list[int]:
-    """Each row of FEATURES as the bits of a number."""
-    return (rows.astype(np.int64) @ (1 << np.arange(len(FEATURES)))).tolist()
-
-
 def train(kinds: list[tuple[list[int], list[int], float]], passes: int = 300, pull: float = 1.0) -> ChainModel:
     """Maximise the tags' conditional likelihood, less a penalty on large weights.
 
-    A kind of run has its tokens' packed features, their tags, and the number of times it counts.
+    A kind of run has its tokens' features, their tags between those of its neighbours, and the
+    number of times it counts.
     The gradient is what the tags show less what the model expects, which the forward
     and backward recursions give for all kinds at once, place by place.
     """
@@ -163,18 +218,19 @@ def train(kinds: list[tuple[list[int], list[int], float]], passes: int = 300, pu
     times = np.array([n for _, _, n in kinds], float)
     sizes = np.array([len(codes) for codes, _, _ in kinds])
     reach = [int((sizes > i).sum()) for i in range(sizes[0])]
-    shapes, shape = np.unique([codes[i] for i, n in enumerate(reach) for codes, _, _ in kinds[:n]], return_inverse=True)
-    shape = np.split(shape, np.cumsum(reach)[:-1])
-    table = (shapes[:, None] >> np.arange(len(FEATURES)) & 1).astype(float)
+    shapes, at = np.unique([codes[i] for i, n in enumerate(reach) for codes, _, _ in kinds[:n]], return_inverse=True)
+    at = np.split(at, np.cumsum(reach)[:-1])
+    table = unpacked(shapes)
 
     shown, shown_steps = np.zeros((len(shapes), 3)), np.zeros((3, 3))
-    last = np.full(len(kinds), OUTSIDE)
+    first, final = (np.array([tags[end] for _, tags, _ in kinds]) for end in (0, -1))
+    last = first.copy()
     for i, n in enumerate(reach):
-        tags = np.array([tags[i] for _, tags, _ in kinds[:n]])
-        np.add.at(shown, (shape[i], tags), times[:n])
+        tags = np.array([tags[i + 1] for _, tags, _ in kinds[:n]])
+        np.add.at(shown, (at[i], tags), times[:n])
         np.add.at(shown_steps, (last[:n], tags), times[:n])
         last[:n] = tags
-    np.add.at(shown_steps, (last, OUTSIDE), times)
+    np.add.at(shown_steps, (last, final), times)
 
     weights, free = np.zeros((len(FEATURES), 3)), np.zeros((3, 3))
     speed_w, speed_s = np.full_like(weights, 1e-8), np.full_like(free, 1e-8)
@@ -182,28 +238,28 @@ def train(kinds: list[tuple[list[int], list[int], float]], passes: int = 300, pu
         scores = table @ weights
         each = np.exp(scores - scores.max(1, keepdims=True))
         step = np.exp(_steps(free))
-        ahead = [step[OUTSIDE] * each[shape[0]]]
+        ahead = [step[first] * each[at[0]]]
         for i, n in enumerate(reach[1:], 1):
-            ahead.append(ahead[-1][:n] @ step * each[shape[i]])
+            ahead.append(ahead[-1][:n] @ step * each[at[i]])
             ahead[-1] /= ahead[-1].sum(1, keepdims=True)
         expected, expected_steps = np.zeros_like(shown), np.zeros_like(free)
-        behind = np.tile(step[:, OUTSIDE], (reach[-1], 1))
+        behind = step.T[final[: reach[-1]]]
         for i in range(len(reach) - 1, -1, -1):
             n = reach[i]
             tags = ahead[i] * behind
             tags *= (times[:n] / tags.sum(1))[:, None]
             for tag in range(3):
-                expected[:, tag] += np.bincount(shape[i], tags[:, tag], len(shapes))
+                expected[:, tag] += np.bincount(at[i], tags[:, tag], len(shapes))
             ends = slice(reach[i + 1] if i + 1 < len(reach) else 0, n)
-            expected_steps[:, OUTSIDE] += tags[ends].sum(0)
+            np.add.at(expected_steps.T, final[ends], tags[ends])
             if i == 0:
-                expected_steps[OUTSIDE] += tags.sum(0)
+                np.add.at(expected_steps, first, tags)
                 break
-            onwards = each[shape[i]] * behind
+            onwards = each[at[i]] * behind
             back = onwards @ step.T
             whole = (ahead[i - 1][:n] * back).sum(1)
             expected_steps += step * (ahead[i - 1][:n].T @ (onwards * (times[:n] / whole)[:, None]))
-            behind = np.tile(step[:, OUTSIDE], (reach[i - 1], 1))
+            behind = step.T[final[: reach[i - 1]]]
             behind[:n] = back / back.sum(1, keepdims=True)
         slope_w = table.T @ (shown - expected) - pull * weights
         slope_s = shown_steps - expected_steps - pull * free
@@ -237,18 +293,27 @@ def kinds_of_runs(docs: DataFrame) -> DataFrame:
                 secret = in_file = None
                 for each in runs(text):
                     if secret is None:
-                        secret = pattern_spans(text)
+                        in_file = file_features(text)
+                        assigned = list(ASSIGN.finditer(text))
+                        # Of an assignment, only the value is secret.
+                        secret = united(
+                            [m.span(2) for m in assigned if len(m[2]) >= 12]
+                            + [(start, end) for start, end, kind in pattern_spans(text) if kind != "assign"]
+                        )
                         # Values too short for the pattern may be secrets or not, so they teach nothing.
-                        unsure = [m.span() for m in ASSIGN.finditer(text) if len(m[2]) < 12]
-                    if any(a < each[-1][1] and each[0][0] < b for a, b in unsure):
-                        continue
-                    in_file = in_file or file_features(text)
-                    owner = [next((i for i, (a, b, _) in enumerate(secret) if a < end and start < b), None) for start, end in each]
-                    tags = tuple(
-                        OUTSIDE if own is None else INSIDE if i and owner[i - 1] == own else BEGIN
-                        for i, own in enumerate(owner)
-                    )
-                    kinds[tuple(packed(features(text, each, in_file))), tags] += 1
+                        unsure = united([m.span() for m in assigned if len(m[2]) < 12])
+                    for known, part in groupby(each, lambda token: touched(unsure, *token) is None):
+                        if not known:
+                            continue
+                        part = list(part)
+                        owner = [touched(secret, *token) for token in part]
+                        tags = (OUTSIDE, *(
+                            OUTSIDE if own is None else INSIDE if i and owner[i - 1] == own else BEGIN
+                            for i, own in enumerate(owner)
+                        ), OUTSIDE)
+                        codes = tuple(features(text, part, in_file))
+                        for i in range(0, len(codes), LONGEST):
+                            kinds[codes[i : i + LONGEST], tags[i : i + LONGEST + 2]] += 1
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([codes for codes, _ in kinds], pa.list_(pa.int64())),
@@ -272,7 +337,7 @@ def fit(docs: DataFrame) -> ChainModel | None:
 def find_secrets(docs: DataFrame, model: ChainModel | None, text: str = "text", spans: str = "secrets") -> DataFrame:
     """``docs`` with the spans of all secrets: kind, start and end in code points, by start, then kind.
 
-    Tagged spans that touch a pattern's span are left out.
+    Tagged spans that lie within what the patterns find are left out.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     at = docs.columns.index(text)
@@ -280,10 +345,11 @@ def find_secrets(docs: DataFrame, model: ChainModel | None, text: str = "text",
     def all_spans(value: str) -> list[dict]:
         found = pattern_spans(value)
         if shared.value is not None:
-            found += [
-                (start, end, "tagged") for start, end in shared.value.spans(value)
-                if not any(a < end and start < b for a, b, kind in found if kind != "tagged")
-            ]
+            known = united([(start, end) for start, end, _ in found])
+            for start, end in shared.value.spans(value):
+                i = touched(known, start, end)
+                if i is None or start < known[i][0] or known[i][1] < end:
+                    found.append((start, end, "tagged"))
         found.sort(key=lambda x: (x[0], KINDS.index(x[2])))
         return [{"kind": kind, "start": start, "end": end} for start, end, kind in found]
 
