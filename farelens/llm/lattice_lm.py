@@ -25,7 +25,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelens.llm.storage import materialise, sliced, texts_of
@@ -40,7 +40,7 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 #: Groups of documents that have word shares of their own; smaller ones are taken together.
 GROUPS = 8
 SCORED = (
-    "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, "
+    "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, by_group array<double>, "
     "rare array<struct<word: string, pieces: double>>"
 )
 
@@ -192,13 +192,12 @@ class DocumentScorer:
     frequent: dict[bytes, int]
     base: np.ndarray  # score of each frequent word, and then of the end mark, in the word model
     shares: np.ndarray  # of each frequent word, and then of the end mark
-    other: np.ndarray  # of all other words together
     groups: np.ndarray
     lattice: Lattice | None = None
     known: dict[bytes, float] = field(default_factory=dict)
 
     def __reduce__(self) -> tuple:
-        return DocumentScorer, (self.pieces, self.frequent, self.base, self.shares, self.other, self.groups)
+        return DocumentScorer, (self.pieces, self.frequent, self.base, self.shares, self.groups)
 
     def piece_scores(self, words: set[bytes]) -> dict[bytes, float]:
         self.lattice = self.lattice or Lattice(self.pieces)
@@ -208,8 +207,8 @@ class DocumentScorer:
         self.known.update(zip(new, self.lattice.words(new).tolist(), strict=True))
         return self.known
 
-    def score_all(self, texts: list[str]) -> list[tuple[int, int, float, float, list[dict]]]:
-        """Tokens, known tokens, word-model score, lattice score, and the words left to look up."""
+    def score_all(self, texts: list[str]) -> list[tuple[int, int, float, list[float], list[dict]]]:
+        """Tokens, known tokens, word-model score, lattice score by group, and the words left to look up."""
         cut = [words_of(text) for text in texts]
         pieces = self.piece_scores(set().union(*cut).difference(self.frequent))
         result = []
@@ -217,9 +216,8 @@ class DocumentScorer:
             places = [self.frequent.get(w, -1) for w in words]
             rare = [{"word": w.decode(), "pieces": pieces[w]} for w, i in zip(words, places, strict=True) if i < 0]
             found = np.array([i for i in places if i >= 0] + [len(self.base) - 1])
-            by_group = self.groups + self.shares[found].sum(0) + len(rare) * self.other
-            score = np.logaddexp.reduce(by_group) / math.log(10)
-            result.append((len(words) + 1, len(found), float(self.base[found].sum()), float(score), rare))
+            by_group = self.groups + self.shares[found].sum(0)
+            result.append((len(words) + 1, len(found), float(self.base[found].sum()), by_group.tolist(), rare))
         return result
 
 
@@ -253,49 +251,56 @@ def score_documents(docs: DataFrame, model_path: str, group: str = "lang") -> Da
     by_group = np.array([*top["by_group"].to_pylist(), ends])
     # Words seen once tell how much of a new text is unseen (Good and Turing).
     unseen = min(max(once, 1) / max(tokens, 2), 0.5)
-    share = 0.999 * by_group / np.maximum(ends + sums[3:], 1) + 0.001 * counts[:, None] / max(tokens, 1)
-    other = 1 - (1 - unseen) * share.sum(0)
-    rest = tokens - counts.sum()
-    new_share = unseen / (unseen + (1 - unseen) * rest / max(tokens, 1))  # of words that aren't frequent
+    of_group, of_all = (1 - unseen) * 0.999 / np.maximum(ends + sums[3:], 1), (1 - unseen) * 0.001 / max(tokens, 1)
+    share = by_group * of_group + counts[:, None] * of_all
+    new = 1 - (ends + sums[3:]) * of_group - tokens * of_all  # what each group leaves to words made of pieces
     pieces = piece_log_probabilities(words, model_path)
     subwords = np.append(np.exp(Lattice(pieces).words(frequent)), 0)
     with np.errstate(divide="ignore"):
         scorer = docs.sparkSession.sparkContext.broadcast(DocumentScorer(
             pieces, {w: i for i, w in enumerate(frequent)}, np.log10((counts + 0.1) / scale),
-            np.log((1 - unseen) * share + new_share * subwords[:, None] * other), np.log(other),
-            np.log(np.maximum(ends, 1e-9) / max(texts, 1)),
+            np.log(share + subwords[:, None] * new), np.log(np.maximum(ends, 1e-9) / max(texts, 1)),
         ))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
         rare_type = pa.list_(pa.struct([("word", pa.string()), ("pieces", pa.float64())]))
         for own, texts in sliced(batches, 1):
-            n_tokens, n_known, base, score, rare = zip(*scorer.value.score_all(texts), strict=True)
+            n_tokens, n_known, base, by_group, rare = zip(*scorer.value.score_all(texts), strict=True)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(range(row, row + len(texts)), pa.int64()), own.column(0), own.column(2),
                     pa.array(n_tokens, pa.int64()), pa.array(n_known, pa.int64()), pa.array(base, pa.float64()),
-                    pa.array(score, pa.float64()), pa.array(rare, rare_type),
+                    pa.array(by_group, pa.list_(pa.float64())), pa.array(rare, rare_type),
                 ],
-                names=["row", "doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "rare"],
+                names=["row", "doc_id", "held_out", "n_tokens", "n_known", "base_score", "by_group", "rare"],
             )
             row += len(texts)
 
     scored = materialise(docs.mapInArrow(run, SCORED), "scores")
-    looked_up = scored.select("row", F.inline("rare")).join(words.select("word", "n"), "word", "left")
+    looked_up = scored.select("row", F.inline("rare")).join(words, "word", "left")
     count = F.coalesce("n", F.lit(0))
-    whole = count * (1 - new_share) / max(rest, 1)
-    marginal = F.when(count == 0, F.col("pieces") + math.log(new_share)).otherwise(
-        F.log(whole + new_share * F.exp("pieces"))
-    )
+
+    def marginal(i: int) -> Column:
+        """Logarithm of a word's probability in one group, by the formula of frequent words."""
+        whole = F.col("by_group")[i] * float(of_group[i]) + F.col("n") * float(of_all)
+        return F.when(F.col("n").isNull(), F.col("pieces") + math.log(new[i])).otherwise(
+            F.log(whole + F.exp("pieces") * float(new[i]))
+        )
+
     rest_of_text = looked_up.groupBy("row").agg(
         F.sum(F.log10((count + 0.1) / scale)).alias("rest"), F.count("n").alias("rest_known"),
-        F.sum(marginal / math.log(10)).alias("rest_score"),
+        F.array(*(F.sum(marginal(i)) for i in range(len(ends)))).alias("rest_by_group"),
     )
-    return scored.drop("rare").join(rest_of_text, "row", "left").select(
+    added = F.zip_with("by_group", "rest_by_group", lambda a, b: a + b)
+    most = F.array_max("by_group")
+    others = F.aggregate("by_group", F.lit(0.0), lambda total, x: total + F.exp(x - most))
+    return scored.drop("rare").join(rest_of_text, "row", "left").withColumn(
+        "by_group", F.coalesce(added, "by_group")
+    ).select(
         "doc_id", "held_out", "n_tokens",
         (F.col("n_known") + F.coalesce("rest_known", F.lit(0)) - int(texts == 0)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("base_score") + F.coalesce("rest", F.lit(0.0))).alias("base_score"),
-        (F.col("score") + F.coalesce("rest_score", F.lit(0.0))).alias("score"),
+        (F.when(most == -math.inf, most).otherwise(most + F.log(others)) / math.log(10)).alias("score"),
     )
