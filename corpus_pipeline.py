@@ -3,7 +3,7 @@
 Toxic documents go, one document of each near-duplicate group stays, secrets are masked, sources
 are mixed to their target weights, and the texts are encoded. Each stage takes all rows that
 the stage before it kept. A row whose id is null is never a near-duplicate of another; mixing
-reads it as often as its source's whole passes.
+deals it like any other row.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as training reads them, as often as their source's weight asks for."""
-    return mixing.in_training_order(docs, mixing.training_mix(docs))
+    return mixing.in_training_order(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
