@@ -16,18 +16,23 @@ an id follow each other, ordered by text. An empty table gives an empty folder.
 from __future__ import annotations
 
 import os
+import string
 import struct
 import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.llm.storage import sliced
 
 BLOCK_TOKENS = 2_000_000
+#: Characters encoded together, so that a word common to their texts is looked up once.
+SLICE_CHARS = 10_000_000
 #: Words remembered by a Python worker; beyond that it forgets them all and starts again.
 REMEMBERED_WORDS = 1_200_000
 
@@ -37,6 +42,10 @@ BLOCK_SCHEMA = (
 )
 TOKEN_SCHEMA = "part int, doc_id long, offset long, n_tokens long, ids_crc32 long, token_ids binary"
 
+#: Byte-level vocabularies write bytes as letters. From byte 127 on, those without a printable
+#: character of their own take the next free letters, after the 33 for bytes 0 to 32.
+BYTE_LETTERS = {byte: 256 + 33 + i for i, byte in enumerate([*range(127, 161), 173])}
+
 #: For each control byte, the byte lengths of its four values.
 LENGTHS = np.array([[(c >> shift & 3) + 1 for shift in (0, 2, 4, 6)] for c in range(256)], np.uint8)
 #: For each byte length, the bits of a 32-bit read that belong to the value.
@@ -80,7 +89,7 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[str, bytes] = {}
         a, b, stop, both = (x.ids for x in self._encode(["a", "b", ".", " A  b. "]))
         if a + b + stop != both:
             raise ValueError("the tokenizer keeps case or white space; its words can't be encoded apart")
@@ -91,31 +100,57 @@ class WordTokenizer:
     def _encode(self, texts: list[str]) -> list:
         return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
 
-    def _learn(self, words: list[bytes]) -> None:
-        # A full stop or comma after letters is always a token run of its own.
-        cut = [(w[:-1], w[-1:]) if w[-1:] in (b".", b",") and w[:-1].decode().isalpha() else (w,) for w in words]
+    def _learn(self, words: list[str]) -> None:
         known = self.known
-        new = list({part for parts in cut for part in parts if part not in known})
-        # Nothing but the merges is left to do for plain letters.
+        cut = {}
+        for word in words:
+            # Words keep their case unless they are ASCII: the tokenizer composes accents before it
+            # lowers letters, and some accents can be composed with small letters only.
+            lowered = word.lower() if word.isascii() else word
+            stem = lowered.rstrip(string.punctuation)
+            # Punctuation after letters is always a token run of its own.
+            if stem != word and stem.lower().isalpha():
+                cut[word] = stem, lowered[len(stem) :]
+        parts = {part for pair in cut.values() for part in pair}.union(w for w in words if w not in cut)
         merge = self.tokenizer.model.tokenize
-        plain = [part.isascii() and part.isalpha() for part in new]
-        others = iter(self._encode([part.decode() for part, letters in zip(new, plain, strict=True) if not letters]))
-        for part, letters in zip(new, plain, strict=True):
-            ids = [token.id for token in merge(part.decode())] if letters else next(others).ids
-            known[part] = struct.pack(f"<{len(ids)}I", *ids)
-        known.update((w, known[parts[0]] + known[parts[1]]) for w, parts in zip(words, cut, strict=True) if len(parts) > 1)
-
-    def encode_all(self, texts: list[str]) -> list[bytes]:
-        """Token ids of each text as little-endian unsigned 32-bit integers."""
-        # The tokenizer lowers letters anyway, so lowering A-Z first only makes words meet.
-        cut = [text.encode("utf-8", "replace").lower().split() for text in texts]
-        distinct = set().union(*cut)
+        others = []
+        for part in parts.difference(known):
+            # Nothing but the merges is left to do for small letters.
+            if part.isalpha() and part.islower() and (part.isascii() or max(part) <= "\xff"):
+                letters = part if part.isascii() else part.encode().decode("latin-1").translate(BYTE_LETTERS)
+                ids = [token.id for token in merge(letters)]
+                known[part] = struct.pack(f"<{len(ids)}I", *ids)
+            else:
+                others.append(part)
+        for part, found in zip(others, self._encode(others), strict=True):
+            known[part] = struct.pack(f"<{len(found.ids)}I", *found.ids)
+        for word, (stem, tail) in cut.items():
+            known[word] = known[stem] + known[tail]
+
+    def encode_all(self, texts: list[str], end: bytes = b"") -> list[bytes]:
+        """Token ids of each text as little-endian unsigned 32-bit integers, followed by ``end``."""
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         new = [w for w in distinct if w not in self.known]
         if len(self.known) + len(new) > REMEMBERED_WORDS:
             self.known.clear()
-            new = list(distinct)
+            new = distinct
         self._learn(new)
-        return [b"".join(map(self.known.__getitem__, words)) for words in cut]
+
+        # Each word's place in a list of all distinct words' ids, and ``end`` as one more word after each text.
+        ids = [*map(self.known.__getitem__, distinct), end]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        starts = np.cumsum(sizes) - sizes
+        ends = split.offsets.to_numpy()[1:] + np.arange(len(texts))
+        order = np.full(len(words) + len(texts), len(distinct), np.int64)
+        order[np.delete(np.arange(len(order)), ends)] = words.indices.to_numpy()
+        taken = sizes[order]
+        after = np.cumsum(taken)
+        places = np.repeat(starts[order] - after + taken, taken) + np.arange(after[-1] if len(after) else 0)
+        flat = np.frombuffer(b"".join(ids), "<u4")[places].tobytes()
+        stops = [0, *(4 * after[ends]).tolist()]
+        return [flat[a:b] for a, b in pairwise(stops)]
 
 
 def _block(part: int, number: int, first: int, doc_ids: list, ids: list[bytes]) -> pa.RecordBatch:
@@ -153,10 +188,10 @@ def write_token_files(
         part = TaskContext.get().partitionId()
         number = first = size = 0
         doc_ids, ids = [], []
-        for rows, texts in sliced(batches, 1):
-            for key, value in zip(rows.column(0).to_pylist(), tokenizer.value.encode_all(texts), strict=True):
+        for rows, texts in sliced(batches, 1, SLICE_CHARS):
+            for key, value in zip(rows.column(0).to_pylist(), tokenizer.value.encode_all(texts, end), strict=True):
                 doc_ids.append(key)
-                ids.append(value + end)
+                ids.append(value)
                 size += len(ids[-1]) // 4
                 if size >= BLOCK_TOKENS:
                     yield _block(part, number, first, doc_ids, ids)

@@ -52,6 +52,18 @@ def test_token_files_hold_every_text_in_order(spark, scratch, texts, monkeypatch
         start += row.n_tokens
 
 
+def test_words_are_encoded_as_the_library_encodes_them():
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        words = token_files.WordTokenizer(file.read())
+    rng = random.Random(7)
+    # Capitals before separate accents: some of these pairs have a composed form for the small letter only.
+    letters = "aTYHJWtyh .,'sS\u0331\u0308\u030c\u030a\x85\xa0éÉßªµİıΣς一9!_\u0338≮\n\x1c\xad"
+    texts = ["T\u0308ag", "", *("".join(rng.choices(letters, k=rng.randrange(30))) for _ in range(20_000))]
+    expected = words.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    got = words.encode_all(texts, b"\2\0\0\0")
+    assert [np.frombuffer(x, "<u4").tolist() for x in got] == [[*x.ids, 2] for x in expected]
+
+
 def test_empty_table_gives_no_documents(spark, scratch):
     docs = spark.createDataFrame([], "doc_id long, text string")
     token_files.write_token_files(docs, f"{scratch}/none", tokenizer_file("word_bpe_49k.json"), 2)
