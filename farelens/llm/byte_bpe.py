@@ -65,15 +65,22 @@ class Merges:
 def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Token ids of one word: join the lowest-ranked pair, leftmost first, until none joins."""
     tokens = [word[i : i + 1] for i in range(len(word))]
-    pairs = [ranks.get(a + b, NONE) for a, b in zip(tokens, tokens[1:], strict=False)]
-    while pairs and (rank := min(pairs)) < NONE:
-        at = pairs.index(rank)
-        tokens[at : at + 2] = [tokens[at] + tokens[at + 1]]
-        del pairs[at]
-        for i in (at - 1, at):
-            if 0 <= i < len(pairs):
-                pairs[i] = ranks.get(tokens[i] + tokens[i + 1], NONE)
-    return [ranks[token] for token in tokens]
+    before, after = list(range(-1, len(word) - 1)), list(range(1, len(word) + 1))
+    queue = [(ranks[pair], i) for i in range(len(word) - 1) if (pair := word[i : i + 2]) in ranks]
+    heapq.heapify(queue)
+    while queue:
+        rank, at = heapq.heappop(queue)
+        right = after[at]
+        # A merge leaves entries of pairs that are gone; they no longer lead to a pair of their rank.
+        if not tokens[at] or right == len(word) or ranks.get(tokens[at] + tokens[right]) != rank:
+            continue
+        tokens[at], tokens[right], after[at] = tokens[at] + tokens[right], b"", after[right]
+        if after[at] < len(word):
+            before[after[at]] = at
+        for left in (before[at], at):
+            if left >= 0 and after[left] < len(word) and (pair := tokens[left] + tokens[after[left]]) in ranks:
+                heapq.heappush(queue, (ranks[pair], left))
+    return [ranks[token] for token in tokens if token]
 
 
 def merge_words(words: list[bytes], ranks: dict[bytes, int], merges: Merges) -> list[bytes]:

@@ -87,6 +87,20 @@ def test_byte_bpe_equals_the_library_and_decodes(spark, texts):
     assert [r.ids_sha256 for r in digest] == [hashlib.sha256(x).hexdigest() for x in expected]
 
 
+def test_one_very_long_piece_is_merged_as_the_library_merges_it():
+    import tiktoken
+
+    ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
+    library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    rng = random.Random(2)
+    # The time must grow in proportion: at the square of the length, these would take hours.
+    for piece in ("a" * 300_000, "".join(rng.choices("abcdeths", k=300_000))):
+        assert byte_bpe.merge_word(piece.encode(), ranks) == library.encode_ordinary(piece)
+    for _ in range(2000):
+        piece = "".join(rng.choices("aabnin", k=rng.randrange(1, 30)))
+        assert byte_bpe.merge_word(piece.encode(), ranks) == library.encode_ordinary(piece)
+
+
 def test_a_column_is_never_replaced(spark):
     docs = spark.createDataFrame([("a", "b")], "text string, token_ids string")
     with pytest.raises(ValueError):
