@@ -7,7 +7,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelens.llm import byte_bpe, cover_tree, lattice_lm, mixing, secret_tagger, simhash, token_files, toxicity, vector_dedup
+from farelens.llm import (
+    byte_bpe, cover_tree, lattice_lm, mixing, projected_neighbours, ranked_search, secret_tagger, simhash, token_files,
+    toxicity, vector_dedup,
+)
 from farelens.llm.storage import remainder, tokenizer_file
 from farelens.session import shared_root
 from farelens.sources.tables import read_table
@@ -75,3 +78,13 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in every document, by pattern and by tagging."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     return secret_tagger.digest(secret_tagger.find_secrets(docs, secret_tagger.fit(docs)))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item."""
+    return ranked_search.search_texts(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), k=20)
+
+
+def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest embeddings found for every fiftieth one."""
+    return projected_neighbours.nearest_vectors(read_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0, k=5)

@@ -26,3 +26,9 @@ def to_matrix(column: pa.Array | pa.ChunkedArray, width: int = 0) -> tuple[np.nd
     rows = np.zeros((len(sizes), width))
     rows[np.arange(width) < sizes[:, None]] = flat
     return rows, sizes
+
+
+def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions of several runs, one run after the other."""
+    ends = np.cumsum(sizes)
+    return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
