@@ -5,8 +5,9 @@ are then searched in shards, each held by one task. Within a shard, a term's pos
 clustered by document similarity into small blocks, and a block stores the
 largest impact that any of its documents has on each term. The query's score of that
 summary bounds the score of every document in the block, so a block is skipped only if
-none of its documents can reach the best ``k``. Lists are blocked when a query first opens them: terms
-that are too common to matter never are.
+none of its documents can reach the best ``k``. Lists are blocked when a query first opens them, so those of
+terms too common to matter never are, and summaries leave out terms that no query asks for together
+with the list's. Lists of a few documents are scored without a summary, which would cost more.
 
 A term's weight is floor(1000 ln((2N + 2) / (2 df + 1))), for N documents with terms of which df
 hold it. A document's score sums weight * (10^9 tf div (1000 tf + 12 m)) over the query's terms, repeats
@@ -38,8 +39,8 @@ from farelens.llm.vectors import spans
 TERM_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 #: Characters of query text that one pass over the documents answers.
 QUERY_CHARS = 16_000_000
-#: Postings searched together.
-SHARD_POSTINGS = 4_000_000
+#: Postings searched together; a task holds a few dozen bytes for each.
+SHARD_POSTINGS = 1_000_000
 #: Documents in a block of a posting list.
 BLOCK = 32
 SKETCH = 16
@@ -67,6 +68,13 @@ class Rows:
         at = spans(self.starts[rows], self.sizes[rows])
         return Rows(self.sizes[rows], self.terms[at], self.values[at])
 
+    def only(self, terms: np.ndarray) -> Rows:
+        """The rows' values for some terms, of which every row holds one at least."""
+        wanted = np.zeros(max(int(terms.max()), int(self.terms.max())) + 1, bool)
+        wanted[terms] = True
+        kept = wanted[self.terms]
+        return Rows(np.add.reduceat(kept.astype(np.int64), self.starts), self.terms[kept], self.values[kept])
+
     def largest(self, groups: np.ndarray) -> Rows:
         """The coordinatewise maximum of each run of rows with the same group number."""
         width = int(self.terms.max()) + 1
@@ -80,8 +88,13 @@ class Rows:
 class Shard:
     """Documents as rows of term impacts, with the posting lists that lead to them."""
 
-    def __init__(self, ids: np.ndarray, docs: Rows, width: int) -> None:
+    def __init__(self, ids: np.ndarray, docs: Rows, width: int, asked: list[np.ndarray]) -> None:
         self.ids, self.docs = ids, docs
+        self.asked = asked
+        self.asking: dict[int, list[int]] = {}
+        for i, terms in enumerate(asked):
+            for term in terms.tolist():
+                self.asking.setdefault(term, []).append(i)
         order = np.argsort(docs.terms, kind="stable")
         self.postings = np.repeat(np.arange(len(ids)), docs.sizes)[order]
         self.ends = np.cumsum(np.bincount(docs.terms, minlength=width))
@@ -92,38 +105,40 @@ class Shard:
         weighed = signs[docs.terms] * docs.values[:, None].astype(np.float32)
         sketches = np.add.reduceat(weighed, docs.starts)
         self.sketches = sketches / np.maximum(np.linalg.norm(sketches, axis=1, keepdims=True), 1e-9)
-        self.blocked: dict[int, tuple[np.ndarray, np.ndarray, Rows]] = {}
+        self.blocked: dict[int, tuple[np.ndarray, np.ndarray, Rows | None]] = {}
 
-    def blocks(self, term: int) -> tuple[np.ndarray, np.ndarray, Rows]:
+    def blocks(self, term: int) -> tuple[np.ndarray, np.ndarray, Rows | None]:
         """A term's documents in order of their blocks, the blocks' limits, and their summaries."""
         if term not in self.blocked:
             listed = self.postings[self.ends[term - 1] if term else 0 : self.ends[term]]
+            if len(listed) <= 2 * BLOCK:
+                return listed, np.array([0, len(listed)]), None
             centres = listed[:: max(BLOCK, len(listed) // 256)]
             near = (self.sketches[listed] @ self.sketches[centres].T).argmax(1)
             order = np.argsort(near, kind="stable")
             listed, near = listed[order], near[order]
             place = np.arange(len(near)) - np.searchsorted(near, near)
             new = (place % BLOCK == 0).astype(np.int64)
-            summaries = self.docs.take(listed).largest(np.cumsum(new) - 1)
+            together = np.concatenate([self.asked[i] for i in self.asking[term]])
+            summaries = self.docs.take(listed).only(together).largest(np.cumsum(new) - 1)
             self.blocked[term] = listed, np.append(np.flatnonzero(new), len(listed)), summaries
         return self.blocked[term]
 
-    def search(self, terms: np.ndarray, times: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` best documents for a query, as positions and scores, best first."""
+    def search(self, terms: np.ndarray, times: np.ndarray, k: int, least: int = 1) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` best documents for a query that score ``least``, as positions and scores, best first."""
         query = np.zeros(len(self.most), np.int64)
         query[terms] = times
-        order = np.argsort(-times * self.most[terms], kind="stable")
-        terms = terms[order]
-        most = times[order] * self.most[terms]
+        most = times * self.most[terms]
+        order = np.argsort(-most, kind="stable")
         # What a document can score that holds none of the terms before.
-        rest = np.cumsum(most[::-1])[::-1]
+        reach = np.cumsum(most[order][::-1])[::-1]
         seen = np.zeros(len(self.ids), bool)
-        best, scores, least = np.zeros(0, np.int64), np.zeros(0, np.int64), 1
-        for term, reach in zip(terms.tolist(), rest.tolist(), strict=True):
-            if reach < least:
+        best, scores = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for term, bound in zip(terms[order].tolist(), reach.tolist(), strict=True):
+            if bound < least:
                 break
             listed, limits, summaries = self.blocks(term)
-            bounds = summaries.products(query)
+            bounds = np.array([bound]) if summaries is None else summaries.products(query)
             order = np.argsort(-bounds, kind="stable")
             at, step = 0, 4
             while at < len(order) and bounds[order[at]] >= least:
@@ -140,8 +155,8 @@ class Shard:
                 kept = np.lexsort((self.ids[best], -scores))[:k]
                 best, scores = best[kept], scores[kept]
                 if len(best) == k:
-                    least = max(1, int(scores[-1]))
-        return best[scores > 0], scores[scores > 0]
+                    least = max(least, int(scores[-1]))
+        return best[scores >= least], scores[scores >= least]
 
 
 def _count_terms(docs: DataFrame, number: dict[bytes, int]) -> DataFrame:
@@ -181,7 +196,7 @@ def _answer(docs: DataFrame, queries: list[tuple[int | None, Counter]], k: int)
     ]
     shared = spark.sparkContext.broadcast((weights, asked))
 
-    def search(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    def search(batches: list[pa.RecordBatch], least: list[int]) -> pa.RecordBatch:
         weights, asked = shared.value
         rows = pa.Table.from_batches(batches).combine_chunks()
         terms, times = (rows[c].combine_chunks() for c in ("terms", "times"))
@@ -190,10 +205,12 @@ def _answer(docs: DataFrame, queries: list[tuple[int | None, Counter]], k: int)
         norm = np.repeat(75 + 25 * rows["n"].to_numpy() * total // length, sizes)
         impacts = weights[terms] * (1_000_000_000 * times // (1000 * times + 12 * norm))
         ids = pc.fill_null(rows["doc_id"], NO_ID).to_numpy()
-        shard = Shard(ids, Rows(sizes, terms, impacts), len(weights))
+        shard = Shard(ids, Rows(sizes, terms, impacts), len(weights), [query for _, query, _ in asked])
         items, found, scores = [], [], []
-        for item, query, repeats in asked:
-            best, score = shard.search(query, repeats, k)
+        for i, (item, query, repeats) in enumerate(asked):
+            best, score = shard.search(query, repeats, k, least[i])
+            if len(best) == k:
+                least[i] = int(score[-1])
             items += [item] * len(best)
             found.append(ids[best])
             scores.append(score)
@@ -206,14 +223,15 @@ def _answer(docs: DataFrame, queries: list[tuple[int | None, Counter]], k: int)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
+        least = [1] * len(shared.value[1])  # what a query's k-th best document so far scores
         for batch in batches:
             held.append(batch)
             size += len(batch.column(2).flatten())
             if size >= SHARD_POSTINGS:
-                yield search(held)
+                yield search(held, least)
                 held, size = [], 0
         if held:
-            yield search(held)
+            yield search(held, least)
 
     holding = counted.where(F.size("terms") > 0)
     return holding.mapInArrow(run, "item_id long, doc_id long, score long")
