@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farelens.operators.history import HISTORY_COLUMNS, merge_baseline_history
+from farelens.sources.batch_table import committed_batches
 
 HISTORY_SCHEMA = (
     "baseline_id string, route_origin string, route_dest string, quarter_bucket bigint, "
@@ -20,24 +21,9 @@ HISTORY_SCHEMA = (
 )
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
 def read_history(spark: SparkSession, root: str) -> DataFrame | None:
     """The newest complete version of the history table, or None before the first merge."""
-    versions = _versions(spark, root)
+    versions = committed_batches(spark, root, "version=")
     if not versions:
         return None
     return spark.read.schema(HISTORY_SCHEMA).parquet(f"{root}/version={versions[-1]}")
@@ -45,7 +31,7 @@ def read_history(spark: SparkSession, root: str) -> DataFrame | None:
 
 def merge_history_table(spark: SparkSession, versions: DataFrame, root: str) -> DataFrame:
     """Merge recorded baseline versions into the history table; return the new version."""
-    existing = _versions(spark, root)
+    existing = committed_batches(spark, root, "version=")
     nxt = (existing[-1] + 1) if existing else 1
     merged = merge_baseline_history(read_history(spark, root), versions)
     merged.select(*HISTORY_COLUMNS).write.mode("overwrite").parquet(f"{root}/version={nxt}")

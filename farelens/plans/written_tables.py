@@ -32,8 +32,9 @@ def conformed_quotes(spark: SparkSession, root: str) -> DataFrame:
     """Observed quotes in snapshot form, written by UTC poll day."""
     quotes = analysis.conformed_quotes(spark, root)
     path = scratch_path(spark, "conformed_quotes")
-    quotes.withColumn(PARTITION_COLUMN, utc_date("polled_at")).write.partitionBy(PARTITION_COLUMN).parquet(path)
-    return spark.read.parquet(path).select(*quotes.columns)
+    dated = quotes.withColumn(PARTITION_COLUMN, utc_date("polled_at"))
+    dated.write.partitionBy(PARTITION_COLUMN).parquet(path)
+    return spark.read.schema(dated.schema).parquet(path).select(*quotes.columns)
 
 
 def price_drop_events(spark: SparkSession, root: str) -> DataFrame:

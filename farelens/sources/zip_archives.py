@@ -13,6 +13,7 @@ S3 and Google Cloud Storage.
 from __future__ import annotations
 
 import io
+import lzma
 import re
 import zipfile
 import zlib
@@ -30,16 +31,45 @@ from farelens.sources.archives import select_archives
 CHUNK_LINES = 50_000
 _COLUMNS = ["archive", "member", "member_no", "line_no", "line"]
 
-# What the ZIP reader raises on damaged, encrypted or unknown content. Failures to
-# reach the file itself are not among them: those fail the task, which Spark retries.
-_DAMAGED = (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError, ValueError)
+# What the ZIP reader raises on damaged, encrypted or unknown content: an OSError or
+# LZMAError comes from bzip2 or LZMA data.
+_DAMAGED = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
 
 
-def _open(path: str):
+class UnreadableFile(Exception):
+    """The file itself could not be read. That fails the task, which Spark retries."""
+
+
+class _Stored:
+    """A stored file whose read errors can be told from errors in its content."""
+
+    def __init__(self, stream) -> None:
+        self.stream = stream
+
+    def __enter__(self) -> _Stored:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.stream.close()
+
+    def __getattr__(self, name: str):
+        return getattr(self.stream, name)
+
+    def read(self, size: int = -1) -> bytes:
+        try:
+            return self.stream.read(None if size < 0 else size)
+        except OSError as error:
+            raise UnreadableFile(str(error)) from error
+
+
+def _open(path: str) -> _Stored:
     # Hadoop's S3 schemes name the same store that Arrow calls s3.
     uri = re.sub(r"^s3[an]:", "s3:", re.sub(r"^file:/+", "file:///", path))
-    store, name = fs.FileSystem.from_uri(quote(uri, safe="/:@"))
-    return store.open_input_file(name)
+    try:
+        store, name = fs.FileSystem.from_uri(quote(uri, safe="/:@"))
+        return _Stored(store.open_input_file(name))
+    except OSError as error:
+        raise UnreadableFile(str(error)) from error
 
 
 def _is_whole(path: str) -> bool:

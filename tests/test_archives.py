@@ -282,3 +282,30 @@ def test_a_folder_of_zip_archives_loads_and_a_damaged_one_fails_alone(spark, scr
         names[2]: (2024, 1, 0, "no CSV member"),
     }
     assert spark.read.parquet(f"{scratch}/fares").count() == 10000
+
+
+@pytest.mark.parametrize("method", ["ZIP_BZIP2", "ZIP_LZMA", "ZIP_DEFLATED"])
+def test_damage_in_any_kind_of_compression_fails_one_archive_alone(spark, scratch, method):
+    import zipfile
+
+    from farelens.sources.zip_archives import read_zip_archives
+
+    folder = f"{scratch}/zips"
+    os.makedirs(folder)
+    for name in ("a.zip", "b.zip"):
+        with zipfile.ZipFile(f"{folder}/{name}", "w", getattr(zipfile, method)) as z:
+            z.writestr("fares.csv", "\n".join(str(i * i) for i in range(20_000)))
+    content = bytearray(open(f"{folder}/a.zip", "rb").read())
+    for place in (60, len(content) // 2):  # damage made up for the test, inside the compressed lines
+        content[place : place + 30] = bytes(30)
+    with open(f"{folder}/a.zip", "wb") as f:
+        f.write(content)
+    counts = {r.archive: r["count"] for r in read_zip_archives(spark, folder).groupBy("archive").count().collect()}
+    assert counts == {"a.zip": 1, "b.zip": 20_000}
+
+
+def test_an_unreadable_file_is_not_taken_for_a_damaged_archive(scratch):
+    from farelens.sources import zip_archives
+
+    with pytest.raises(zip_archives.UnreadableFile):
+        zip_archives._is_whole(f"{scratch}/absent.zip")
