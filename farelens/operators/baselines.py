@@ -41,16 +41,19 @@ _VOLUME = [
 ]
 
 
-def fare_quartiles(fares: DataFrame, dims: Sequence[str], exact: bool = True) -> DataFrame:
+def fare_quartiles(
+    fares: DataFrame, dims: Sequence[str], exact: bool = True, weight: str | None = None
+) -> DataFrame:
     """Quartiles, record count, passengers and year span of ``fare_usd`` per ``dims``.
 
     Exact mode collapses records to distinct fares per group before ranking;
     approximate mode computes a sketch (rank error at most n / 10,000) and the
-    volume in one map-side-combined aggregation, a single shuffle.
+    volume in one map-side-combined aggregation, a single shuffle. ``weight``, in exact
+    mode, names a column that says how many records a row stands for.
     """
     if exact:
         return rank_quantiles(
-            fares, dims, "fare_usd", QUARTILES, count_name="sample_size", partials=_VOLUME
+            fares, dims, "fare_usd", QUARTILES, count_name="sample_size", partials=_VOLUME, weight=weight
         ).withColumn("total_passengers", F.col("total_passengers").cast("long"))
     names = list(QUARTILES)
     sketch = F.percentile_approx("fare_usd", [float(QUARTILES[n]) for n in names], 10_000)
@@ -80,14 +83,14 @@ def baselines_by(fares: DataFrame, dims: Sequence[str], exact: bool = True) -> D
     return fare_quartiles(fares, list(dims), exact=exact)
 
 
-def route_baselines(fares: DataFrame, exact: bool = False) -> DataFrame:
+def route_baselines(fares: DataFrame, exact: bool = False, weight: str | None = None) -> DataFrame:
     """One baseline per (route, quarter) from staged or cleaned fares.
 
     A null quarter forms its own group. ``baseline_id`` hashes
     route_origin-route_dest-quarter_bucket.
     """
     bucketed = fares.withColumnRenamed("quarter", "quarter_bucket")
-    stats = fare_quartiles(bucketed, [*ROUTE, "quarter_bucket"], exact=exact)
+    stats = fare_quartiles(bucketed, [*ROUTE, "quarter_bucket"], exact=exact, weight=weight)
     return stats.withColumn(
         "baseline_id", surrogate_key("route_origin", "route_dest", "quarter_bucket")
     ).select(*BASELINE_COLUMNS)
@@ -199,3 +202,36 @@ def baselines_as_of(fares: DataFrame, cutoffs: Sequence) -> DataFrame:
         .where(F.col("sample_size").isNotNull())
     )
     return stats.select("cutoff", surrogate_key(*group).alias("baseline_id"), *group, *BASELINE_COLUMNS[4:])
+
+
+def compare_baselines(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each baseline of two builds with its ``status``: added, removed, changed or unchanged.
+
+    A baseline has changed if a quartile, its sample, its passengers or its years differ, null equal to
+    null. ``median_change`` divides the change of the median by the old one.
+    """
+    values = BASELINE_COLUMNS[4:]
+    sides = {
+        side: table.select("baseline_id", F.struct(*BASELINE_COLUMNS[1:4]).alias(f"{side}_key"), F.struct(*values).alias(side))
+        for side, table in (("old", old), ("new", new))
+    }
+    both = sides["old"].join(sides["new"], "baseline_id", "full")
+    status = (
+        F.when(F.col("old").isNull(), "added")
+        .when(F.col("new").isNull(), "removed")
+        .when(F.col("old") != F.col("new"), "changed")
+        .otherwise("unchanged")
+    )
+    before, after = (F.col(f"{side}.median_fare_usd").cast("double") for side in ("old", "new"))
+    return both.withColumn("key", F.coalesce("old_key", "new_key")).select(
+        "key.*",
+        status.alias("status"),
+        F.col("old.median_fare_usd").alias("old_median_usd"),
+        F.col("new.median_fare_usd").alias("new_median_usd"),
+        F.try_divide(after - before, before).alias("median_change"),
+        *[
+            F.col(f"{side}.{name}").alias(f"{side}_{name}")
+            for name in ("sample_size", "total_passengers")
+            for side in ("old", "new")
+        ],
+    )

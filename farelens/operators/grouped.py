@@ -66,6 +66,7 @@ def rank_quantiles(
     quantiles: dict[str, str | float],
     count_name: str = "n",
     partials: Iterable[tuple[str, str, str]] = (),
+    weight: str | None = None,
 ) -> DataFrame:
     """Exact rank quantiles of ``value_col`` per group.
 
@@ -74,7 +75,8 @@ def rank_quantiles(
     group: always an element of the data, never an average of two. ``count_name``
     holds n. ``partials`` adds aggregates as ``(output, function, input)`` with
     function one of sum, min, max or count; they are computed per distinct value
-    first and merged per group, so the raw rows are read once.
+    first and merged per group, so the raw rows are read once. With ``weight``, a row stands for
+    as many records as that column says, so stored counts give the same quantiles as the records.
 
     The ordered pass holds one group's distinct values in one task: bounded by
     the value domain (cents, for money), not by the record count.
@@ -88,7 +90,7 @@ def rank_quantiles(
         df.where(F.col(value_col).isNotNull())
         .groupBy(*g, value_col)
         .agg(
-            F.count(F.lit(1)).alias("_n"),
+            (F.sum(weight) if weight else F.count(F.lit(1))).alias("_n"),
             *[_PARTIAL[fn](F.col(src)).alias(out) for out, fn, src in partials],
         )
     )

@@ -56,6 +56,7 @@ DEPENDS = {
     "price_drop_events_stream": ["price_drop_events"],
     "deal_persistence": ["route_baselines_exact"],
     "daily_metrics": ["deal_scores"],
+    "route_search": ["deal_scores"],
 }
 
 

@@ -17,6 +17,10 @@ def _norm(v):
         return "NaN" if math.isnan(v) else round(v, 6)
     if isinstance(v, Decimal):
         return round(float(v), 6)
+    if isinstance(v, (list, tuple)):
+        return tuple(map(_norm, v))
+    if isinstance(v, dict):
+        return tuple(map(_norm, v.values()))
     if getattr(v, "tzinfo", None) is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return v

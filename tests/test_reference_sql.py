@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from farelens.plans import analysis, core, ingest, marts, streams, watchlist
+from farelens.plans import analysis, core, ingest, marts, route_search, streams, watchlist
 from farelens.plans.reference_sql import available, reference_sql
 from tests.sql_check import duck, reference_rows, rows_of
 
@@ -39,6 +39,7 @@ JOBS = {
     "price_history": analysis.price_history,
     "price_drops_vs_previous": analysis.price_drops_vs_previous,
     "current_prices": analysis.current_prices,
+    "route_search": route_search.route_search,
     "daily_metrics": analysis.daily_metrics,
     "quote_volatility": watchlist.quote_volatility,
     "deal_persistence": watchlist.deal_persistence,
