@@ -334,10 +334,14 @@ def fit(docs: DataFrame) -> ChainModel | None:
     return train(shown + chosen_kinds(kinds.where(~secret), KINDS_TO_LEARN)) if shown else None
 
 
-def find_secrets(docs: DataFrame, model: ChainModel | None, text: str = "text", spans: str = "secrets") -> DataFrame:
+def find_secrets(
+    docs: DataFrame, model: ChainModel | None, text: str = "text", spans: str = "secrets", clean: str | None = None,
+    mark: str = "[secret]",
+) -> DataFrame:
     """``docs`` with the spans of all secrets: kind, start and end in code points, by start, then kind.
 
-    Tagged spans that lie within what the patterns find are left out.
+    Tagged spans that lie within what the patterns find are left out. A name in ``clean`` adds a column of
+    that name: the text with ``mark`` in place of each secret, null for a null text.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     at = docs.columns.index(text)
@@ -356,13 +360,22 @@ def find_secrets(docs: DataFrame, model: ChainModel | None, text: str = "text",
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
         for batch in batches:
-            found = pa.array([all_spans(value) for value in texts_of(batch.column(at))], kind)
-            yield pa.RecordBatch.from_arrays([*batch.columns, found], names=[*batch.schema.names, spans])
-
-    if spans in docs.columns:
-        raise ValueError(f"the table already has a column {spans}")
-    schema = docs.withColumn(spans, F.lit(None).cast("array<struct<kind: string, start: int, end: int>>")).schema
-    return docs.mapInArrow(run, schema)
+            texts = texts_of(batch.column(at))
+            found = [all_spans(value) for value in texts]
+            columns, names = [*batch.columns, pa.array(found, kind)], [*batch.schema.names, spans]
+            if clean:
+                changed = [
+                    masked(value, [(s["start"], s["end"]) for s in each], mark) for value, each in zip(texts, found, strict=True)
+                ]
+                absent = batch.column(at).is_null().to_numpy(zero_copy_only=False)
+                columns, names = [*columns, pa.array(changed, pa.string(), mask=absent)], [*names, clean]
+            yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    if taken := {spans, clean}.intersection(docs.columns):
+        raise ValueError(f"the table already has {', '.join(sorted(taken))}")
+    added = {spans: F.lit(None).cast("array<struct<kind: string, start: int, end: int>>")}
+    added |= {clean: F.lit(None).cast("string")} if clean else {}
+    return docs.mapInArrow(run, docs.withColumns(added).schema)
 
 
 def joined(spans: Column) -> Column:
@@ -382,19 +395,10 @@ def digest(found: DataFrame) -> DataFrame:
     )
 
 
-def masked(text: str = "text", spans: str = "secrets", mark: str = "[secret]") -> Column:
-    """The text with a mark in place of each secret; overlapping secrets share one."""
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
-    whole = F.coalesce(F.col(text), F.lit(""))
-
-    def step(done: Column, s: Column) -> Column:
-        kept = F.substring(whole, done["at"] + 1, s["start"] - done["at"])
-        return F.struct(
-            F.when(s["start"] >= done["at"], F.concat(done["text"], kept, F.lit(mark))).otherwise(done["text"]).alias("text"),
-            F.greatest(done["at"], s["end"]).alias("at"),
-        )
-
-    merged = F.aggregate(
-        spans, start, step, lambda done: F.concat(done["text"], F.substring(whole, done["at"] + 1, F.char_length(whole)))
-    )
-    return F.when(F.size(spans) > 0, merged).otherwise(F.col(text))
+def masked(text: str, spans: list[tuple[int, int]], mark: str) -> str:
+    """``text`` with ``mark`` in place of the spans; those that overlap share one."""
+    parts, at = [], 0
+    for start, end in united(spans):
+        parts += text[at:start], mark
+        at = end
+    return "".join([*parts, text[at:]])

@@ -14,7 +14,9 @@ Work grows with the number of tile pairs that can hold a link: near the square o
 of vectors if they have no clusters at all.
 
 Vectors that are null, zero, or hold a null or a number that isn't finite link with
-nothing. So do vectors of different lengths with each other.
+nothing. So do vectors of different lengths with each other. Rows with the same id are vectors of their own
+and count as links of each other if they are alike. A row without an id takes part in links like any
+other; a group has a null id only if none of its rows has one.
 """
 
 from __future__ import annotations
@@ -161,24 +163,26 @@ def near_duplicate_vectors(
     usable = is_finite("embedding") & F.exists("embedding", lambda x: x != 0)
     rows = rows.withColumn("embedding", F.when(usable, F.col("embedding")))
     nodes = rows.where("embedding is not null").groupBy("embedding").agg(
-        F.min("vec_id").alias("node"), F.count("*").alias("copies")
+        F.min("vec_id").alias("least"), F.count("*").alias("copies")
     )
-    nodes = materialise(nodes.select("node", "copies", "embedding"), "vectors")
+    # Vectors get a number of their own, since ids may repeat or be missing.
+    nodes = materialise(nodes.select(F.monotonically_increasing_id().alias("node"), "least", "copies", "embedding"), "vectors")
     schema = "node long, links long, anchor long"
     if nodes.isEmpty():
         found = table.sparkSession.createDataFrame([], schema)
     else:
-        tiles = _deal(nodes, threshold).groupBy("first", "second")
+        tiles = _deal(nodes.drop("least"), threshold).groupBy("first", "second")
         found = materialise(tiles.applyInArrow(lambda pair: compare_tiles(pair, threshold), schema), "tile-links")
     components = connected_components(found.select(F.col("node").alias("a"), F.col("anchor").alias("b")))
     linked = found.groupBy("node").agg(F.sum("links").alias("links"))
-    groups = nodes.join(linked, "node", "left").join(components, "node", "left").select(
-        "embedding",
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component", "node").alias("component_id"),
+    groups = nodes.join(linked, "node", "left").join(components, "node", "left")
+    groups = groups.withColumn("component", F.coalesce("component", "node"))
+    names = groups.groupBy("component").agg(F.min("least").alias("component_id"))
+    groups = groups.join(names, "component").select(
+        "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id", F.lit(True).alias("usable")
     )
     return rows.join(groups, "embedding", "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        F.coalesce("component_id", "vec_id").alias("component_id"),
-    ).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+        F.when(F.col("usable"), F.col("component_id")).otherwise(F.col("vec_id")).alias("component_id"),
+    ).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

@@ -86,6 +86,20 @@ def test_vector_links_equal_brute_force(spark, monkeypatch):
     assert sorted((r.vec_id, r.n_links, r.component_id) for r in got.collect()) == expected
 
 
+def test_vectors_with_missing_and_repeated_ids(spark):
+    a, b, c, d, e = ([float(i == j) for i in range(5)] for j in range(5))
+    near_a, near_b, near_e = ([x + 0.1 for x in v] for v in (a, b, e))
+    rows = [(1, a), (2, near_a), (1, b), (3, near_b), (None, c), (None, c), (4, d), (4, d), (None, e), (9, near_e), (None, None)]
+    got = vector_dedup.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+    expected = [
+        (1, 1, 1, True), (2, 1, 1, False), (1, 1, 1, True), (3, 1, 1, False), (None, 1, None, True), (None, 1, None, True),
+        (4, 1, 4, True), (4, 1, 4, True), (None, 1, 9, False), (9, 1, 9, True), (None, 0, None, True),
+    ]
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(expected, key=repr)
+    none = spark.createDataFrame([], "vec_id long, embedding array<float>")
+    assert vector_dedup.near_duplicate_vectors(none).count() == 0
+
+
 def test_top_matches_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(cover_tree, "VECTOR_BLOCK", 100)
     monkeypatch.setattr(cover_tree, "QUERY_BLOCK", 30)
