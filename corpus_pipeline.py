@@ -3,7 +3,7 @@
 Toxic documents go, one document of each near-duplicate group stays, secrets are masked, sources
 are mixed to their target weights, and the texts are encoded. Each stage takes all rows that
 the stage before it kept. A row whose id is null is never a near-duplicate of another; mixing
-deals it like any other row.
+deals it like any other row. Further columns of the documents are carried to the last stage, whatever their names.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ TOXIC_SCORE = 0.7
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below ``TOXIC_SCORE``."""
     model = toxicity.fit(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.score_texts(docs, model, docs.columns).where(F.col("score") < TOXIC_SCORE).select(docs.columns)
+    whole = docs.select(F.struct("*").alias("document"), "text")
+    return toxicity.score_texts(whole, model, ["document"]).where(F.col("score") < TOXIC_SCORE).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,9 +33,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with a mark in place of each secret."""
-    found = secret_tagger.find_secrets(docs, secret_tagger.fit(docs))
-    text = secret_tagger.masked()
-    return found.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    others = [name for name in docs.columns if name not in ("text", "n_chars")]
+    apart = docs.select(F.struct(*others).alias("document"), F.col("text").alias("found"))
+    clean = secret_tagger.find_secrets(apart, secret_tagger.fit(docs), text="found", clean="text").select("document.*", "text")
+    return clean.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text, checked by decoding them."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    encoded = byte_bpe.encode_and_decode(docs, ranks)
+    encoded = byte_bpe.encode_and_decode(docs.select("doc_id", "source", "text"), ranks)
     same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return encoded.select("doc_id", "source", "token_ids", same.alias("decodes_to_text"))
 
