@@ -245,7 +245,15 @@ def score_documents(docs: DataFrame, model_path: str, group: str = "lang") -> Da
     tokens = total + texts
     scale = tokens + 0.1 * (distinct + (texts > 0) + 1)
 
-    top = words.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
+    # The most frequent words, by the count from which there are no more than FREQUENT: no task ranks them.
+    height = F.floor(64 * F.log2("n"))
+    least, held = math.inf, 0
+    for row in sorted(words.groupBy(height.alias("height")).count().collect(), reverse=True):
+        held += row["count"]
+        if held > FREQUENT:
+            break
+        least = row["height"]
+    top = words.where(height >= F.lit(least)).toArrow()
     frequent = [w.encode() for w in top["word"].to_pylist()]
     counts = np.array([*top["n"].to_pylist(), texts], float)
     by_group = np.array([*top["by_group"].to_pylist(), ends])
