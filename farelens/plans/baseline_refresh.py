@@ -52,8 +52,10 @@ def _store_counts(spark: SparkSession, folder: str, periods: set[tuple]) -> None
     )
     # A period without valid fares must still replace its earlier counts, so each has one row of none.
     none = spark.createDataFrame([(None, None, None, 0, 0, quarter, year) for year, quarter in periods], FARE_COUNTS)
+    # Sorted into ranges, a period's counts lie in a few files however many tasks write, and a busy one is split.
     (
         counts.unionByName(none)
+        .repartitionByRange("quarter", "year", *B.ROUTE)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("quarter", "year")
