@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelens.functions.columns import utc_date
+from farelens.functions.columns import money, utc_date
 
 EVENT_COLUMNS = [
     "snapshot_id",
@@ -113,3 +113,42 @@ def event_delivery_report(events: DataFrame, late_after_seconds: int = 86_400) -
             F.max(F.floor(F.col("_lag") / F.lit(1_000_000))).cast("long").alias("max_lag_seconds"),
         )
     )
+
+
+def reconcile_events(expected: DataFrame, published: DataFrame) -> DataFrame:
+    """Each snapshot id with a deal or a published event, and whether the two agree.
+
+    ``expected`` holds one event per deal, as ``price_drop_events`` gives them. A deal is ``missing`` without
+    an event, ``matched`` if an event has its price and ``differs`` if none has; events without a deal are
+    ``unexpected``. Redeliveries count once. Rows are first reduced per event and per price, so an id that was
+    delivered very often is never gathered in one task.
+    """
+    events = published.groupBy("snapshot_id", "event_id").agg(
+        money(F.min("price_usd")).alias("price_usd"), F.min("published_at").alias("published_at")
+    )
+    deals = expected.select("snapshot_id", "price_usd", F.lit(True).alias("_deal"))
+    by_price = (
+        deals.unionByName(events, allowMissingColumns=True)
+        .groupBy("snapshot_id", "price_usd")
+        .agg(
+            F.max("_deal").alias("_deal"),
+            F.count("event_id").alias("_events"),
+            F.min("published_at").alias("_first"),
+        )
+    )
+    status = (
+        F.when(F.col("events") == 0, "missing")
+        .when(F.col("expected_price_usd").isNull(), "unexpected")
+        .when(F.col("_same_price"), "matched")
+        .otherwise("differs")
+    )
+    return (
+        by_price.groupBy("snapshot_id")
+        .agg(
+            F.max(F.when(F.col("_deal"), F.col("price_usd"))).alias("expected_price_usd"),
+            F.sum("_events").alias("events"),
+            F.min("_first").alias("first_published_at"),
+            F.max(F.col("_deal") & (F.col("_events") > 0)).alias("_same_price"),
+        )
+        .select("snapshot_id", status.alias("status"), "expected_price_usd", "events", "first_published_at")
+    )

@@ -7,10 +7,15 @@ calendar, so an itinerary has a few thousand at most, however many rows repeat t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from decimal import Decimal
+from typing import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelens.functions.columns import deal_score
 from farelens.operators.history import ITINERARY
+from farelens.operators.scoring import baseline_lookup
 
 
 def poll_prices(snapshots: DataFrame) -> DataFrame:
@@ -66,3 +71,47 @@ def deal_persistence(scores: DataFrame) -> DataFrame:
         .alias("held_polls"),
         "rose_at",
     )
+
+
+def replay_deal_rule(snapshots: DataFrame, baselines: DataFrame, thresholds: Sequence[str]) -> DataFrame:
+    """How many alerts each threshold would have raised on recorded quotes, and how well timed.
+
+    An itinerary alerts at its first poll that scores at least the threshold. The alert is well timed if no later
+    poll was cheaper. Its gain is its score less that of the last poll, its regret the best score
+    from then on less its own. Itineraries without a baseline are left out.
+    """
+    medians = baseline_lookup(baselines).select(
+        F.struct("route_origin", "route_dest", "departure_quarter").alias("_key"), "baseline_median_usd"
+    )
+    key = F.struct("route_origin", "route_dest", F.quarter("departure_date").cast("long").alias("departure_quarter"))
+    score = deal_score("baseline_median_usd", "price_usd")
+    polls = poll_prices(snapshots).withColumn("_key", key).join(medians, "_key").withColumn("score", score)
+    newest_first = Window.partitionBy(*ITINERARY).orderBy(F.desc("polled_at"))
+    followed = polls.where(F.col("score").isNotNull()).select(
+        *ITINERARY,
+        "polled_at",
+        "score",
+        F.first("score").over(newest_first).alias("last"),
+        F.max("score").over(newest_first).alias("best"),
+        (F.min("price_usd").over(newest_first) == F.col("price_usd")).alias("well_timed"),
+    )
+    levels = [F.lit(Decimal(t)).cast("decimal(3,2)") for t in thresholds]
+    alert = F.struct("polled_at", "score", "last", "best", "well_timed")
+    alerts = followed.groupBy(*ITINERARY).agg(
+        *[F.min(F.when(F.col("score") >= level, alert)).alias(f"_{i}") for i, level in enumerate(levels)]
+    )
+
+    def outcome(i: int, level: Column) -> Column:
+        found = F.col(f"_{i}")
+        count = F.count(found)
+        return F.struct(
+            level.alias("threshold"),
+            F.count("*").alias("itineraries"),
+            count.alias("alerts"),
+            F.count_if(found["well_timed"]).alias("well_timed"),
+            F.try_divide(F.sum(found["score"] - found["last"]).cast("double"), count).alias("mean_gain"),
+            F.try_divide(F.sum(found["best"] - found["score"]).cast("double"), count).alias("mean_regret"),
+        )
+
+    outcomes = F.array(*[outcome(i, level) for i, level in enumerate(levels)])
+    return alerts.agg(outcomes.alias("_outcomes")).select(F.inline("_outcomes"))

@@ -17,6 +17,7 @@ from farelens.operators import analytics as A
 from farelens.operators import baselines as B
 from farelens.operators import events as EV
 from farelens.operators import history as H
+from farelens.operators import layered, price_index
 from farelens.operators import quality as Q
 from farelens.operators import quotes as QU
 from farelens.operators import rankings as R
@@ -324,3 +325,19 @@ def fare_histogram(spark: SparkSession, root: str, band_usd: int = 50) -> DataFr
 def route_competition(spark: SparkSession, root: str) -> DataFrame:
     """Carriers, share concentration and leading carrier per route and quarter."""
     return A.route_competition(core.cleaned_fares(spark, root), core.baselines_exact(spark, root))
+
+
+def layered_deal_scores(spark: SparkSession, root: str, threshold: str = S.DEFAULT_THRESHOLD, min_sample: int = 100) -> DataFrame:
+    """Every quote scored against the finest baseline with more than ``min_sample`` fares."""
+    baselines = layered.layered_baselines(core.cleaned_fares(spark, root), min_sample)
+    return layered.layered_deal_scores(core.staged_snapshots(spark, root), baselines, threshold)
+
+
+def fare_index(spark: SparkSession, root: str) -> DataFrame:
+    """Price index of fares per quarter over markets sold in successive quarters."""
+    return price_index.fare_index(core.cleaned_fares(spark, root))
+
+
+def reconcile_deal_events(spark: SparkSession, root: str) -> DataFrame:
+    """The event queue against the deals that the scored quotes hold."""
+    return EV.reconcile_events(price_drop_events(spark, root), deal_events(spark, root))

@@ -57,6 +57,10 @@ DEPENDS = {
     "deal_persistence": ["route_baselines_exact"],
     "daily_metrics": ["deal_scores"],
     "route_search": ["deal_scores"],
+    "layered_deal_scores": ["stage_fares", "stage_snapshots"],
+    "fare_index": ["stage_fares"],
+    "reconcile_deal_events": ["price_drop_events"],
+    "replay_deal_rule": ["route_baselines_exact"],
 }
 
 

@@ -22,3 +22,14 @@ def quote_volatility(spark: SparkSession, root: str) -> DataFrame:
 def deal_persistence(spark: SparkSession, root: str) -> DataFrame:
     """How long the price of each deal on the watchlist lasted."""
     return itineraries.deal_persistence(scoring.deal_scores(watched_quotes(spark, root), core.baselines_exact(spark, root)))
+
+
+# Thresholds around the one in use, 0.15.
+DEFAULT_THRESHOLDS = ["0.05", "0.10", "0.15", "0.20", "0.25", "0.30"]
+
+
+def replay_deal_rule(spark: SparkSession, root: str, thresholds: list[str] | None = None) -> DataFrame:
+    """Alerts that each threshold of the deal rule would have raised on watched itineraries."""
+    return itineraries.replay_deal_rule(
+        watched_quotes(spark, root), core.baselines_exact(spark, root), thresholds or DEFAULT_THRESHOLDS
+    )

@@ -68,6 +68,10 @@ JOBS = {
     "booking_curve": analysis.booking_curve,
     "fare_histogram": analysis.fare_histogram,
     "route_competition": analysis.route_competition,
+    "layered_deal_scores": analysis.layered_deal_scores,
+    "fare_index": analysis.fare_index,
+    "reconcile_deal_events": analysis.reconcile_deal_events,
+    "replay_deal_rule": watchlist.replay_deal_rule,
 }
 
 
