@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from farelens.operators import itineraries, scoring, staging
+from farelens.operators import drop_forecast, itineraries, scoring, staging
 from farelens.plans import core
 from farelens.sources.tables import read_table
 
@@ -33,3 +35,11 @@ def replay_deal_rule(spark: SparkSession, root: str, thresholds: list[str] | Non
     return itineraries.replay_deal_rule(
         watched_quotes(spark, root), core.baselines_exact(spark, root), thresholds or DEFAULT_THRESHOLDS
     )
+
+
+DEFAULT_CUTOFF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+
+
+def forecast_price_drops(spark: SparkSession, root: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """How likely a lower price is within a week of each poll from ``cutoff`` on, learned from earlier polls."""
+    return drop_forecast.forecast_price_drops(watched_quotes(spark, root), cutoff)
