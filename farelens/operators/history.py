@@ -6,10 +6,10 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelens.functions.columns import deal_flag, deal_score
+from farelens.functions.columns import MICROS_PER_DAY, deal_flag, deal_score
 
 ITINERARY = ["route_origin", "route_dest", "carrier", "cabin_class", "departure_date"]
 QUOTE_ORDER = ["polled_at", "snapshot_id", "price_usd"]
@@ -248,22 +248,39 @@ def version_intervals(versions: DataFrame) -> DataFrame:
     )
 
 
+def _slice(instant: str, days: int) -> Column:
+    """The number of the time slice of so many days that holds an instant."""
+    return F.floor(F.unix_micros(F.col(instant)) / F.lit(days * MICROS_PER_DAY))
+
+
 def score_as_of(
-    snapshots: DataFrame, versions: DataFrame, threshold: str | Decimal = "0.15"
+    snapshots: DataFrame, versions: DataFrame, threshold: str | Decimal = "0.15", slice_days: int = 30
 ) -> DataFrame:
     """Score each staged quote against the baseline version in force when it was polled.
 
     The version in force has the same route and departure quarter and the latest
-    capture at or before the poll. Versions become non-overlapping intervals, so
-    the equi-join on route and quarter keeps at most one match per quote.
+    capture at or before the poll. Versions become non-overlapping intervals, so a
+    quote has one match at most. An interval is repeated for each time slice that it reaches into, up
+    to the last poll, and the slice is part of the join key. A quote thus meets only versions that
+    were in force around its poll, however long the history is.
     """
-    quotes = snapshots.withColumn("departure_quarter", F.quarter("departure_date").cast("long"))
-    iv = version_intervals(versions)
+    quotes = snapshots.withColumns(
+        {"departure_quarter": F.quarter("departure_date").cast("long"), "_slice": _slice("polled_at", slice_days)}
+    )
+    last = snapshots.select(F.max(_slice("polled_at", slice_days))).scalar()
+    first = _slice("baseline_captured_at", slice_days)
+    iv = (
+        version_intervals(versions)
+        .withColumn("_until", F.least(_slice("_valid_to", slice_days), last))
+        .where(first <= F.col("_until"))
+        .withColumn("_slice", F.explode(F.sequence(first, "_until")))
+    )
     q, v = quotes.alias("q"), iv.alias("v")
     cond = [
         F.col("q.route_origin") == F.col("v.route_origin"),
         F.col("q.route_dest") == F.col("v.route_dest"),
         F.col("q.departure_quarter") == F.col("v.departure_quarter"),
+        F.col("q._slice") == F.col("v._slice"),
         F.col("v.baseline_captured_at") <= F.col("q.polled_at"),
         F.col("v._valid_to").isNull() | (F.col("q.polled_at") < F.col("v._valid_to")),
     ]
