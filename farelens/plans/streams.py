@@ -36,6 +36,14 @@ def _fixed_baselines(spark: SparkSession, root: str, folder: str) -> DataFrame:
     return spark.read.schema(ROUTE_BASELINES).parquet(path)
 
 
+def _raw_stream(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
+    """A raw table as a stream, whether it is one file or a folder of files.
+
+    Spark streams a single file only by a pattern, and braces around a name match just that name.
+    """
+    return table_stream(spark, table_path(root, f"{{{name}}}"), schema)
+
+
 def _snapshot_stream(spark: SparkSession, root: str) -> DataFrame:
     return table_stream(spark, root, PRICE_SNAPSHOTS, name_glob="price_snapshots.parquet")
 
@@ -66,7 +74,7 @@ def price_drop_events_stream(spark: SparkSession, root: str, delay: str = "4 day
 def deal_alerts(spark: SparkSession, root: str, delay: str = "4 days") -> DataFrame:
     """Alerts written by the queue consumer; the alert table once caught up."""
     folder = scratch_path(spark, "deal_alerts")
-    events = table_stream(spark, root, DEAL_EVENTS, name_glob="deal_events.parquet")
+    events = _raw_stream(spark, root, "deal_events", DEAL_EVENTS)
     q = J.start_deal_alerts(events, f"{folder}/alerts", f"{folder}/checkpoint", delay)
     q.awaitTermination()
     return spark.read.parquet(f"{folder}/alerts").select(*EV.ALERT_COLUMNS)

@@ -4,11 +4,12 @@ import os
 import time
 
 import pyarrow.parquet as pq
+import pytest
 
 from farelens.operators import events as EV
 from farelens.operators import history as H
 from farelens.operators import scoring as S
-from farelens.plans import core
+from farelens.plans import core, streams
 from farelens.schemas import BASELINE_VERSIONS, DEAL_EVENTS, PRICE_SNAPSHOTS, ROUTE_BASELINES, STAGED_SNAPSHOTS
 from farelens.streaming import jobs as J
 from farelens.streaming.sources import table_stream
@@ -186,3 +187,14 @@ def test_a_replayed_batch_without_rows_replaces_its_output(spark, scratch):
     J._write_batch(rows, f"{scratch}/t", 1)
     J._write_batch(rows.where("false"), f"{scratch}/t", 1)
     assert J.read_batched(spark, f"{scratch}/t", "snapshot_id string", ["snapshot_id"]).count() == 1
+
+
+@pytest.mark.parametrize("job", [streams.deal_alerts])
+def test_tables_kept_as_folders_are_streamed_like_single_files(spark, data_dir, scratch, job):
+    root = os.path.join(data_dir, "sf0.001")
+    for name in ("deal_events", "price_snapshots"):
+        split_table(f"{root}/{name}.parquet", f"{scratch}/{name}.parquet", 3)
+    for name in ("baseline_versions", "fares_historical"):
+        os.symlink(f"{root}/{name}.parquet", f"{scratch}/{name}.parquet")
+    single = sorted(r.snapshot_id for r in job(spark, root).select("snapshot_id").collect())
+    assert single and sorted(r.snapshot_id for r in job(spark, scratch).select("snapshot_id").collect()) == single
