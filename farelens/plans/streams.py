@@ -45,7 +45,7 @@ def _raw_stream(spark: SparkSession, root: str, name: str, schema: str) -> DataF
 
 
 def _snapshot_stream(spark: SparkSession, root: str) -> DataFrame:
-    return table_stream(spark, root, PRICE_SNAPSHOTS, name_glob="price_snapshots.parquet")
+    return _raw_stream(spark, root, "price_snapshots", PRICE_SNAPSHOTS)
 
 
 def deal_scores_stream(spark: SparkSession, root: str) -> DataFrame:
