@@ -190,7 +190,8 @@ def test_a_replayed_batch_without_rows_replaces_its_output(spark, scratch):
 
 
 @pytest.mark.parametrize("job", [
-    streams.deal_alerts, streams.deal_scores_stream, streams.price_drop_events_stream, streams.stage_snapshots_incremental,
+    streams.deal_alerts, streams.deal_scores_stream, streams.price_drop_events_stream, streams.score_incremental_stream,
+    streams.stage_snapshots_incremental,
 ])
 def test_tables_kept_as_folders_are_streamed_like_single_files(spark, data_dir, scratch, job):
     root = os.path.join(data_dir, "sf0.001")
