@@ -13,7 +13,7 @@ from __future__ import annotations
 from decimal import Decimal
 from typing import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # How a partial aggregate is merged when rows are first collapsed per distinct value.
@@ -21,6 +21,20 @@ _MERGE = {"sum": F.sum, "min": F.min, "max": F.max, "count": F.sum}
 _PARTIAL = {"sum": F.sum, "min": F.min, "max": F.max, "count": F.count}
 
 
+def shuffle_parts(spark: SparkSession) -> int:
+    """Into how many parts shuffles deal their rows.
+
+    Adaptive execution merges parts by their compressed size, unless their number is given. Fares compress so
+    well that aggregating or sorting a merged part can take fifty times that size in one task's memory.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(df: DataFrame, *columns: str) -> DataFrame:
+    """Deal rows by columns into as many parts as shuffles have, none of them merged."""
+    return df.repartition(shuffle_parts(df.sparkSession), *columns)
+
+
 def grouped_row_number(
     df: DataFrame,
     group_cols: Sequence[str],

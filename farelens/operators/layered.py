@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from farelens.functions.columns import deal_flag, deal_score
 from farelens.operators.baselines import ROUTE
-from farelens.operators.grouped import rank_quantiles
+from farelens.operators.grouped import rank_quantiles, spread
 from farelens.operators.scoring import DEFAULT_THRESHOLD
 
 LEVEL = ["quarter", "carrier"]
@@ -25,9 +25,9 @@ def layered_baselines(fares: DataFrame, min_sample: int = 100) -> DataFrame:
 
     ``quarter`` and ``carrier`` are null where a group takes in all of them. Groups other than whole
     routes need more than ``min_sample`` fares. Fares are counted per value first, so only counts
-    are repeated for the three levels.
+    are repeated for the three levels. Equal fares of a route meet in one part, which serves all these counts.
     """
-    counts = fares.groupBy(*ROUTE, *LEVEL, "fare_usd").agg(F.count("*").alias("records"))
+    counts = spread(fares.select(*ROUTE, *LEVEL, "fare_usd"), *ROUTE, "fare_usd").groupBy(*ROUTE, *LEVEL, "fare_usd").agg(F.count("*").alias("records"))
     every_quarter, every_carrier = F.lit(None).cast("long"), F.lit(None).cast("string")
     levels = F.array(
         F.struct(F.lit("carrier").alias("baseline_level"), *LEVEL),
