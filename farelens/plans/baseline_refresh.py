@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from farelens.operators import baselines as B
 from farelens.operators import staging as ST
+from farelens.operators.grouped import shuffle_parts, spread
 from farelens.plans import ingest
 from farelens.plans.history_table import merge_history_table
 from farelens.plans.marts import scratch_path
@@ -47,7 +48,8 @@ def _among(values: set[tuple], *columns: str) -> Column:
 def _store_counts(spark: SparkSession, folder: str, periods: set[tuple]) -> None:
     """Count the fares of some year-quarters anew, in place of their earlier counts."""
     fares = FT.read_fare_table(spark, f"{folder}/fares").where(_among(periods, "year", "quarter"))
-    counts = ST.clean_fares(fares).groupBy("year", "quarter", *B.ROUTE, "fare_usd").agg(
+    clean = ST.clean_fares(fares).select("year", "quarter", *B.ROUTE, "fare_usd", "passengers")
+    counts = spread(clean, *B.ROUTE, "fare_usd").groupBy("year", "quarter", *B.ROUTE, "fare_usd").agg(
         F.count("*").alias("records"), F.sum("passengers").cast("long").alias("passengers")
     )
     # A period without valid fares must still replace its earlier counts, so each has one row of none.
@@ -55,7 +57,7 @@ def _store_counts(spark: SparkSession, folder: str, periods: set[tuple]) -> None
     # Sorted into ranges, a period's counts lie in a few files however many tasks write, and a busy one is split.
     (
         counts.unionByName(none)
-        .repartitionByRange("quarter", "year", *B.ROUTE)
+        .repartitionByRange(shuffle_parts(spark), "quarter", "year", *B.ROUTE)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("quarter", "year")
@@ -66,7 +68,8 @@ def _store_counts(spark: SparkSession, folder: str, periods: set[tuple]) -> None
 def _baselines(spark: SparkSession, folder: str, quarters: set[tuple]) -> DataFrame:
     """Exact baselines of some quarters, over all years."""
     counts = spark.read.schema(FARE_COUNTS).parquet(f"{folder}/fare_counts").where("records > 0")
-    return B.route_baselines(counts.where(_among(quarters, "quarter")), exact=True, weight="records")
+    counts = spread(counts.where(_among(quarters, "quarter")), *B.ROUTE, "fare_usd")
+    return B.route_baselines(counts, exact=True, weight="records")
 
 
 def _record(spark: SparkSession, baselines: DataFrame, folder: str, captured_at: dt.datetime) -> None:
@@ -78,7 +81,9 @@ def _record(spark: SparkSession, baselines: DataFrame, folder: str, captured_at:
 
 def start_fare_tables(spark: SparkSession, fares: DataFrame, folder: str) -> None:
     """Begin a folder of fare tables with fares that are loaded already."""
-    FT.append_fares(fares, f"{folder}/fares")
+    # Writing sorts each task's rows by period, so they come in many small ranges, each within a period or two.
+    ranges = fares.repartitionByRange(shuffle_parts(spark), "year", "quarter", "origin", "dest")
+    FT.append_fares(ranges, f"{folder}/fares")
     table = FT.read_fare_table(spark, f"{folder}/fares")
     # One row per year and quarter.
     found = table.groupBy("year", "quarter").agg(F.max(F.unix_micros("loaded_at")).alias("loaded_at")).collect()

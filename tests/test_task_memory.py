@@ -1,7 +1,7 @@
 """Fares are counted in as many parts as shuffles have, however few bytes they take."""
 
 from farelens.operators.layered import layered_baselines
-from farelens.plans import core
+from farelens.plans import baseline_refresh, core
 
 
 def given_parts(df, capsys):
@@ -12,3 +12,8 @@ def given_parts(df, capsys):
 
 def test_layered_baselines_count_fares_in_many_parts(spark, data_dir, capsys):
     assert given_parts(layered_baselines(core.cleaned_fares(spark, f"{data_dir}/sf0.001")), capsys)
+
+
+def test_refresh_counts_fares_in_many_parts(spark, data_dir, scratch, capsys):
+    baseline_refresh.start_fare_tables(spark, core.raw_fares(spark, f"{data_dir}/sf0.001"), scratch)
+    assert given_parts(baseline_refresh._baselines(spark, scratch, {(1,), (2,)}), capsys)
