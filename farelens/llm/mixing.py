@@ -141,6 +141,20 @@ def training_mix(docs: DataFrame, weigh=cyclic_weights, max_repeats: int = 3, ke
     return mixed.select("doc_id", "source", "size", "source_size", "target", done.alias("moments"), *keep)
 
 
+def training_order(mix: DataFrame) -> DataFrame:
+    """A row per copy of ``training_mix``, with ``words_before``: how many words training reads before it.
+
+    Copies are sorted by their moments in ranges, and each range starts where those before it end.
+    """
+    copies = mix.withColumn("moment", F.explode("moments")).drop("moments")
+    copies = materialise(copies.repartitionByRange("moment", "doc_id").withColumn("range", F.spark_partition_id()), "copies")
+    ranges = copies.groupBy("range").agg(F.sum("size").alias("words"))
+    starts = ranges.select("range", (F.sum("words").over(Window.orderBy("range")) - F.col("words")).alias("start"))
+    upto = Window.partitionBy("range").orderBy("moment", "doc_id", "source", "size").rowsBetween(Window.unboundedPreceding, 0)
+    before = F.col("start") + F.sum("size").over(upto) - F.col("size")
+    return copies.join(F.broadcast(starts), "range").withColumn("words_before", before).drop("range", "start")
+
+
 def in_training_order(docs: DataFrame) -> DataFrame:
     """``docs`` as training reads them: a row per copy, files and rows in order of time.
 

@@ -11,7 +11,7 @@ from farelens.llm import (
     byte_bpe, cover_tree, lattice_lm, mixing, projected_neighbours, ranked_search, secret_tagger, simhash, token_files,
     toxicity, vector_dedup,
 )
-from farelens.llm.storage import remainder, tokenizer_file
+from farelens.llm.storage import materialise, remainder, tokenizer_file
 from farelens.session import shared_root
 from farelens.sources.tables import read_table
 
@@ -40,11 +40,17 @@ def document_simhash_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
-    """How many words of each document a training run takes that mixes sources 1 : 2 : 3."""
-    mix = mixing.training_mix(read_table(spark, root, "documents"))
-    return mix.select(
-        "doc_id", "size", "source_size", "target",
-        (F.size("moments") * F.col("size")).alias("taken"), F.try_element_at("moments", F.lit(1)).alias("first_read_at"),
+    """How many words of each document a training run reads that mixes sources 1 : 2 : 3, and when it starts to.
+
+    Both come from the copies in training order. A number tells rows apart, since ids may be null or repeated.
+    """
+    docs = read_table(spark, root, "documents").withColumn("_row", F.monotonically_increasing_id())
+    mix = materialise(mixing.training_mix(docs, keep=("_row",)), "mix")
+    read = mixing.training_order(mix).groupBy("_row").agg(
+        F.sum("size").alias("taken"), F.min("moment").alias("first_read_at"), F.min("words_before").alias("words_before")
+    )
+    return mix.join(read, "_row", "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "first_read_at", "words_before"
     )
 
 
