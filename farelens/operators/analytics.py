@@ -378,7 +378,8 @@ def route_competition(fares: DataFrame, baselines: DataFrame) -> DataFrame:
     shares = per_carrier.withColumn("_s", share)
     per_route = shares.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("carriers"),
-        F.sum(F.col("_s") * F.col("_s")).alias("concentration"),
+        # Sums of whole numbers are the same in any order.
+        (F.sum(F.pow(F.col("_p").cast("double"), F.lit(2))) / F.pow(F.sum("_p").cast("double"), F.lit(2))).alias("concentration"),
         F.min(F.struct((-F.col("_s")).alias("neg"), F.col("carrier"))).alias("_top"),
     )
     key = F.struct(*keys)

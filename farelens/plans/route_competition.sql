@@ -6,7 +6,8 @@ WITH c AS (
     SELECT *, CAST(p AS DOUBLE) / CAST(sum(p) OVER (PARTITION BY route_origin, route_dest, quarter) AS DOUBLE) AS share
     FROM c
 ), r AS (
-    SELECT route_origin, route_dest, quarter, count(*) AS carriers, sum(share * share) AS concentration
+    SELECT route_origin, route_dest, quarter, count(*) AS carriers,
+           sum(pow(CAST(p AS DOUBLE), 2)) / pow(CAST(sum(p) AS DOUBLE), 2) AS concentration
     FROM s GROUP BY ALL
 ), t AS (
     SELECT route_origin, route_dest, quarter, carrier AS top_carrier, share AS top_share
